@@ -10,6 +10,7 @@ they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicmart.operators.merge import merge_versions
 from civicmart.plans import marts, reports
@@ -102,3 +103,159 @@ def merge_rejects(spark: SparkSession, folder: str) -> DataFrame:
     from civicmart.operators.merge import null_key_rows
 
     return null_key_rows(read_request_loads(spark, folder))
+
+
+DEFAULT_CURSOR = "2025-05-13 05:00:00"
+
+
+def incremental_batch(spark: SparkSession, folder: str, cursor: str = DEFAULT_CURSOR) -> DataFrame:
+    """The rows one incremental run at ``cursor`` loads."""
+    from civicmart.operators import cursor as cur
+
+    return cur.incremental_batch(read_request_loads(spark, folder), cursor)
+
+
+def next_cursor(spark: SparkSession, folder: str, cursor: str = DEFAULT_CURSOR) -> DataFrame:
+    """The cursor after one incremental run at ``cursor``."""
+    from civicmart.operators import cursor as cur
+
+    return cur.next_cursor(read_request_loads(spark, folder), cursor)
+
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The load log of every landed load."""
+    from civicmart.operators import cursor as cur
+
+    return cur.load_summary(read_request_loads(spark, folder))
+
+
+def late_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows that a cursor run would have missed."""
+    from civicmart.operators import cursor as cur
+
+    return cur.late_versions(read_request_loads(spark, folder))
+
+
+def _scan(spark: SparkSession, folder: str):
+    from civicmart.sources.api_pages import scan_pages
+    from civicmart.sources.tables import read_api_pages
+
+    return scan_pages(read_api_pages(spark, folder))
+
+
+def api_page_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record served by a complete fetch of today's pulls."""
+    return _scan(spark, folder).records
+
+
+def fetch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fetch: pages, retries, bad pages, records and completeness; fails if a key range never completed."""
+    from civicmart.sources.api_pages import assert_every_range_complete
+
+    summary = _scan(spark, folder).fetches
+    assert_every_range_complete(summary)
+    return summary.drop("key_range")
+
+
+def typed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Served records typed to the declared feed fields; misfits are left out (see rejects)."""
+    from civicmart.sources.records import type_records
+
+    return type_records(api_page_scan(spark, folder)).rows
+
+
+def feed_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields the served records carry and how often; fails if a required field never occurs."""
+    from civicmart.sources.records import assert_required_fields
+    from civicmart.sources.records import feed_schema_check as check
+
+    result = check(api_page_scan(spark, folder))
+    assert_required_fields(result)
+    return result
+
+
+def load_lineage(spark: SparkSession, folder: str, load_id: str = "1747803600.0") -> DataFrame:
+    """Typed records of today's load stamped with its load id and row ids."""
+    from civicmart.operators.lineage import stamp_load
+
+    return stamp_load(typed_ingest(spark, folder), load_id)
+
+
+DEFAULT_SPLIT = 1747112400
+
+
+def _lake(spark: SparkSession, job: str):
+    from civicmart.plans.lake import Lake
+    from civicmart.session import job_folder
+
+    return Lake(job_folder(spark, job))
+
+
+def merge_upsert(spark: SparkSession, folder: str, split: float = DEFAULT_SPLIT) -> DataFrame:
+    """Upsert the loads after ``split`` into the table merged from the loads up to it.
+
+    Writes the merged table and the NULL-key rejects; returns the table read back.
+    """
+    from civicmart.operators.merge import loads_after, loads_up_to, upsert
+    from civicmart.plans import ingest
+
+    lake = _lake(spark, "merge_upsert")
+    rows = read_request_loads(spark, folder)
+    target = ingest.write_requests(lake, merge_versions(loads_up_to(rows, split)))
+    batch = loads_after(rows, split)
+    ingest.write_rejects(lake, rows, "all")
+    return ingest.write_requests(lake, upsert(target, batch))
+
+
+def raw_backup(spark: SparkSession, folder: str) -> DataFrame:
+    """Back up every landed load in its own folder and read the whole backup back."""
+    from civicmart.plans import ingest
+
+    return ingest.backup_loads(_lake(spark, "raw_backup"), read_request_loads(spark, folder))
+
+
+def table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the merged requests table as files and read it back."""
+    from civicmart.plans import ingest
+
+    return ingest.write_requests(_lake(spark, "table_roundtrip"), merged_requests(spark, folder))
+
+
+def full_refresh_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the requests table from the whole feed after the first cursor."""
+    from civicmart.plans import ingest
+
+    return ingest.full_refresh(read_request_loads(spark, folder), _lake(spark, "full_refresh_ingest"))
+
+
+def backfill_ingest(
+    spark: SparkSession, folder: str, start: str = "2024-12-22 00:00:00", end: str = "2025-01-01 00:00:00"
+) -> DataFrame:
+    """Full refresh, then backfill the ``(start, end]`` update range without moving the cursor."""
+    from civicmart.plans import ingest
+
+    lake = _lake(spark, "backfill_ingest")
+    feed = read_request_loads(spark, folder)
+    ingest.full_refresh(feed, lake)
+    return ingest.backfill(feed, lake, start, end)
+
+
+def replay_backup(spark: SparkSession, folder: str, upto: float | None = None) -> DataFrame:
+    """Back up every load, then rebuild the table as of load ``upto`` from the backup."""
+    from civicmart.plans import ingest
+
+    lake = _lake(spark, "replay_backup")
+    backup = ingest.backup_loads(lake, read_request_loads(spark, folder))
+    return ingest.replay(backup, upto)
+
+
+def ingest_api_pull(spark: SparkSession, folder: str, load_id: str = "1747803600.0") -> DataFrame:
+    """Today's incremental load from the API page log into the merged landed feed."""
+    from civicmart.plans import ingest
+    from civicmart.sources.tables import read_api_pages
+
+    lake = _lake(spark, "ingest_api_pull")
+    feed = read_request_loads(spark, folder)
+    cursor = feed.agg(F.max("updated_date").cast("string")).first()[0]
+    table, _ = ingest.ingest_pull(read_api_pages(spark, folder), merge_versions(feed), lake, cursor, load_id)
+    return table

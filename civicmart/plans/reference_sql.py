@@ -7,12 +7,20 @@ The test suite runs both and compares them row for row.
 
 from __future__ import annotations
 
+from civicmart.operators.cursor import (
+    INCREMENTAL_BATCH_SQL,
+    LATE_VERSIONS_SQL,
+    LOAD_SUMMARY_SQL,
+    NEXT_CURSOR_SQL,
+)
 from civicmart.operators.merge import MERGED_REQUESTS_SQL, NULL_KEY_ROWS_SQL
 from civicmart.plans.marts import COMPLAINTS_DAILY_SQL, FEED_HEALTH_SQL, OPEN_REQUESTS_SQL, RESOLUTION_TIME_SQL
 from civicmart.plans.reports import REPORT_SOURCES, REPORTS_SQL
 from civicmart.plans.staging import staged_sql
 from civicmart.schema import DEFAULT_AS_OF
 
+DEFAULT_CURSOR = "2025-05-13 05:00:00"
+
 
 def model_sql(as_of: str = DEFAULT_AS_OF) -> dict[str, str]:
     """SQL of the requests table, staging and the four marts."""
@@ -48,6 +56,11 @@ def query_sql(as_of: str = DEFAULT_AS_OF) -> dict[str, str]:
         "feed_health": models["pipeline_health"],
         "replay_backup": MERGED_REQUESTS_SQL,
         "table_roundtrip": MERGED_REQUESTS_SQL,
+        "merge_upsert": MERGED_REQUESTS_SQL,
+        "incremental_batch": INCREMENTAL_BATCH_SQL.format(cursor=DEFAULT_CURSOR),
+        "next_cursor": NEXT_CURSOR_SQL.format(cursor=DEFAULT_CURSOR),
+        "load_summary": LOAD_SUMMARY_SQL,
+        "late_versions": LATE_VERSIONS_SQL,
     }
     out.update(report_sql(as_of))
     return out
