@@ -259,3 +259,181 @@ def ingest_api_pull(spark: SparkSession, folder: str, load_id: str = "1747803600
     cursor = feed.agg(F.max("updated_date").cast("string")).first()[0]
     table, _ = ingest.ingest_pull(read_api_pages(spark, folder), merge_versions(feed), lake, cursor, load_id)
     return table
+
+
+def _stored_models(spark: SparkSession, folder: str, job: str, as_of: str = DEFAULT_AS_OF):
+    """Write the merged requests table and the marts as files, as the daily flow does,
+    and return the six checked relations read from those files."""
+    from civicmart.plans import ingest, publish
+
+    lake = _lake(spark, job)
+    requests = ingest.write_requests(lake, merged_requests(spark, folder))
+    stg = staging.stage_requests(requests)
+    stored = publish.materialize_marts(lake, publish.define_marts(stg, as_of))
+    return lake, {"requests": requests, "stg_requests": stg, **stored}
+
+
+def _suite(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, job: str = "checks"):
+    from civicmart.operators.checks import load_specs
+    from civicmart.plans import suite
+    from civicmart.sources.tables import read_check_specs
+
+    _, models = _stored_models(spark, folder, job, as_of)
+    specs = load_specs(read_check_specs(spark, folder))
+    return models, specs, suite.check_outcomes(models, specs, as_of)
+
+
+def check_not_null(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """NULL counts of every configured not-null check."""
+    from civicmart.plans.suite import of_type
+
+    return of_type(_suite(spark, folder, as_of)[2], "not_null")
+
+
+def check_unique(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Repeated-value counts of every configured uniqueness check."""
+    from civicmart.plans.suite import of_type
+
+    return of_type(_suite(spark, folder, as_of)[2], "unique")
+
+
+def check_accepted_values(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Outside-value counts of every configured accepted-values check."""
+    from civicmart.plans.suite import of_type
+
+    return of_type(_suite(spark, folder, as_of)[2], "accepted_values")
+
+
+def check_between(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Out-of-range counts and pass share of every configured range check."""
+    from civicmart.plans.suite import of_type
+
+    return of_type(_suite(spark, folder, as_of)[2], "between")
+
+
+def check_row_count(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Row-count bound checks of whole models."""
+    from civicmart.plans.suite import of_type
+
+    return of_type(_suite(spark, folder, as_of)[2], "row_count")
+
+
+def source_freshness(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Age grade of the requests table's newest update."""
+    from civicmart.operators.freshness import source_freshness as fresh
+
+    return fresh(read_request_loads(spark, folder), as_of)
+
+
+ANOMALY_AS_OF = "2025-05-07 05:00:00"
+
+
+def volume_anomalies(spark: SparkSession, folder: str, as_of: str = ANOMALY_AS_OF) -> DataFrame:
+    """Daily staging volume scored against its own recent history."""
+    from civicmart.operators.anomalies import volume_anomalies as score
+
+    return score(staged_requests(spark, folder), "created_at", as_of)
+
+
+def mart_volume_anomalies(spark: SparkSession, folder: str, as_of: str = ANOMALY_AS_OF) -> DataFrame:
+    """Daily row count of the complaints mart scored against its recent history."""
+    from civicmart.operators.anomalies import volume_anomalies as score
+
+    return score(complaints_daily(spark, folder), "complaint_date", as_of)
+
+
+def dimension_anomalies(spark: SparkSession, folder: str, as_of: str = ANOMALY_AS_OF) -> DataFrame:
+    """Daily volume per complaint type scored against its recent history."""
+    from civicmart.operators.anomalies import dimension_anomalies as score
+
+    return score(staged_requests(spark, folder), "created_at", "complaint_type", as_of)
+
+
+def check_results(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The whole suite as results-history rows, appended to the history."""
+    from civicmart.plans import suite
+
+    results = suite.check_results(_suite(spark, folder, as_of)[2], as_of)
+    suite.append_history(_lake(spark, "check_results"), results, as_of)
+    return results
+
+
+def quality_gate(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Outcome counts of the suite and whether today's reports may be published."""
+    from civicmart.plans import suite
+
+    return suite.quality_gate(suite.check_results(_suite(spark, folder, as_of)[2], as_of), as_of)
+
+
+def monitor_alerts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Outcomes that raise alerts (fail, warn, error)."""
+    from civicmart.plans import suite
+
+    return suite.monitor_alerts(suite.check_results(_suite(spark, folder, as_of)[2], as_of))
+
+
+def store_failures(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Store each failing check's violating rows; one row per stored check."""
+    from civicmart.plans import suite
+
+    models, specs, outcomes = _suite(spark, folder, as_of)
+    outcomes = outcomes.cache()
+    return suite.store_failures(_lake(spark, "store_failures"), models, specs, outcomes, as_of)
+
+
+def recent_check_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 latest outcomes after runs at the anomaly date and at the daily run time."""
+    from civicmart.plans import reports, suite
+
+    lake = _lake(spark, "recent_check_results")
+    history = None
+    for as_of in (ANOMALY_AS_OF, DEFAULT_AS_OF):
+        history = suite.append_history(lake, suite.check_results(_suite(spark, folder, as_of)[2], as_of), as_of)
+    return reports.recent_check_results(history)
+
+
+def materialize_marts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Write the four marts; return complaints_daily read back from its day partitions."""
+    _, models = _stored_models(spark, folder, "materialize_marts", as_of)
+    return models["complaints_daily"]
+
+
+def build_marts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild every mart from staging; one row per mart with the rows written."""
+    from civicmart.plans import publish
+
+    _, models = _stored_models(spark, folder, "build_marts", as_of)
+    return publish.build_summary(models)
+
+
+def export_reports(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Export the thirteen report datasets, one per name; rows written per report.
+
+    The export itself is unconditional; the daily run calls it only when the
+    quality gate allows publishing.
+    """
+    from civicmart.plans import publish, reports, suite
+
+    lake, models = _stored_models(spark, folder, "export_reports", as_of)
+    from civicmart.operators.checks import load_specs
+    from civicmart.sources.tables import read_check_specs
+
+    specs = load_specs(read_check_specs(spark, folder))
+    history = None
+    for run_at in (ANOMALY_AS_OF, as_of):
+        run_models = models if run_at == as_of else _stored_models(spark, folder, "export_reports_prior", run_at)[1]
+        results = suite.check_results(suite.check_outcomes(run_models, specs, run_at), run_at)
+        history = suite.append_history(lake, results, run_at)
+    return publish.export_reports(lake, reports.all_reports(models, history, as_of))
+
+
+def daily_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The whole daily run over today's pages, starting from the landed feed; one summary row."""
+    from civicmart.operators.checks import load_specs
+    from civicmart.plans.daily import daily_run as run
+    from civicmart.sources.tables import read_api_pages, read_check_specs
+
+    feed = read_request_loads(spark, folder)
+    cursor = feed.agg(F.max("updated_date").cast("string")).first()[0]
+    specs = load_specs(read_check_specs(spark, folder))
+    return run(read_api_pages(spark, folder), merge_versions(feed), specs, _lake(spark, "daily_run"), cursor, as_of)

@@ -7,17 +7,21 @@ The test suite runs both and compares them row for row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from civicmart.operators.cursor import (
     INCREMENTAL_BATCH_SQL,
     LATE_VERSIONS_SQL,
     LOAD_SUMMARY_SQL,
     NEXT_CURSOR_SQL,
 )
+from civicmart.operators.anomalies import DIMENSION_SCORES_SQL, VOLUME_SCORES_SQL
+from civicmart.operators.freshness import SOURCE_FRESHNESS_SQL
 from civicmart.operators.merge import MERGED_REQUESTS_SQL, NULL_KEY_ROWS_SQL
 from civicmart.plans.marts import COMPLAINTS_DAILY_SQL, FEED_HEALTH_SQL, OPEN_REQUESTS_SQL, RESOLUTION_TIME_SQL
 from civicmart.plans.reports import REPORT_SOURCES, REPORTS_SQL
 from civicmart.plans.staging import staged_sql
-from civicmart.schema import DEFAULT_AS_OF
+from civicmart.schema import ANOMALY_AS_OF, DEFAULT_AS_OF
 
 DEFAULT_CURSOR = "2025-05-13 05:00:00"
 
@@ -64,3 +68,62 @@ def query_sql(as_of: str = DEFAULT_AS_OF) -> dict[str, str]:
     }
     out.update(report_sql(as_of))
     return out
+
+
+def merged_where_sql(predicate: str) -> str:
+    """The merge rule over the landed rows that satisfy ``predicate``."""
+    return MERGED_REQUESTS_SQL.replace("WHERE unique_key IS NOT NULL", f"WHERE unique_key IS NOT NULL AND ({predicate})")
+
+
+def anomaly_sql(as_of: str = ANOMALY_AS_OF, days_back: int = 14, sensitivity: float = 3.0) -> dict[str, str]:
+    """SQL of the three anomaly scorings at ``as_of``."""
+    models = model_sql(as_of)
+    today = dt.date.fromisoformat(as_of[:10])
+    first = (today - dt.timedelta(days=days_back)).isoformat()
+    last = (today - dt.timedelta(days=1)).isoformat()
+    lo, hi = f"TIMESTAMP '{first} 00:00:00'", f"TIMESTAMP '{today.isoformat()} 00:00:00'"
+    stg_counts = (
+        f"SELECT CAST(created_at AS DATE) AS bucket_date, count(*) AS row_count FROM ({models['stg_requests']}) "
+        f"WHERE created_at >= {lo} AND created_at < {hi} GROUP BY 1"
+    )
+    mart_counts = (
+        f"SELECT complaint_date AS bucket_date, count(*) AS row_count FROM ({models['complaints_daily']}) "
+        f"WHERE complaint_date BETWEEN DATE '{first}' AND DATE '{last}' GROUP BY 1"
+    )
+    dim_counts = (
+        f"SELECT complaint_type, CAST(created_at AS DATE) AS bucket_date, count(*) AS row_count "
+        f"FROM ({models['stg_requests']}) WHERE created_at >= {lo} AND created_at < {hi} "
+        f"AND complaint_type IS NOT NULL GROUP BY 1, 2"
+    )
+    args = dict(first=first, last=last, days_back=days_back, sensitivity=sensitivity)
+    return {
+        "volume_anomalies": VOLUME_SCORES_SQL.format(counts=stg_counts, **args),
+        "mart_volume_anomalies": VOLUME_SCORES_SQL.format(counts=mart_counts, **args),
+        "dimension_anomalies": DIMENSION_SCORES_SQL.format(counts=dim_counts, **args),
+    }
+
+
+def all_query_sql() -> dict[str, str]:
+    """Every job the reference SQL can state, at the jobs' default parameters."""
+    out = query_sql(DEFAULT_AS_OF)
+    models = model_sql(DEFAULT_AS_OF)
+    out.update(anomaly_sql(ANOMALY_AS_OF))
+    out["raw_backup"] = "SELECT * FROM request_loads"
+    out["full_refresh_ingest"] = merged_where_sql("updated_date > TIMESTAMP '2025-01-01 00:00:00'")
+    out["backfill_ingest"] = merged_where_sql(
+        "updated_date > TIMESTAMP '2025-01-01 00:00:00' OR "
+        "(updated_date > TIMESTAMP '2024-12-22 00:00:00' AND updated_date <= TIMESTAMP '2025-01-01 00:00:00')"
+    )
+    out["source_freshness"] = SOURCE_FRESHNESS_SQL.format(as_of=DEFAULT_AS_OF)
+    out["materialize_marts"] = models["complaints_daily"]
+    out["build_marts"] = " UNION ALL ".join(
+        f"SELECT '{name}' AS model, CAST(count(*) AS BIGINT) AS rows_written, "
+        f"{part} AS partition_column FROM ({models[name]})"
+        for name, part in [
+            ("complaints_daily", "'complaint_date'"),
+            ("resolution_time", "'complaint_date'"),
+            ("open_requests", "CAST(NULL AS VARCHAR)"),
+            ("pipeline_health", "CAST(NULL AS VARCHAR)"),
+        ]
+    )
+    return out
