@@ -273,12 +273,22 @@ def _stored_models(spark: SparkSession, folder: str, job: str, as_of: str = DEFA
     return lake, {"requests": requests, "stg_requests": stg, **stored}
 
 
+def _checked_models(spark: SparkSession, folder: str, job: str, as_of: str = DEFAULT_AS_OF):
+    """The six checked relations: the requests table written as files, staging over
+    it, and the marts built from staging and persisted while the suite reads them."""
+    from civicmart.plans import ingest, suite
+
+    lake = _lake(spark, job)
+    requests = ingest.write_requests(lake, merged_requests(spark, folder))
+    return suite.build_models(requests, as_of, persist=True)
+
+
 def _suite(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, job: str = "checks"):
     from civicmart.operators.checks import load_specs
     from civicmart.plans import suite
     from civicmart.sources.tables import read_check_specs
 
-    _, models = _stored_models(spark, folder, job, as_of)
+    models = _checked_models(spark, folder, job, as_of)
     specs = load_specs(read_check_specs(spark, folder))
     return models, specs, suite.check_outcomes(models, specs, as_of)
 
@@ -381,15 +391,32 @@ def store_failures(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
     return suite.store_failures(_lake(spark, "store_failures"), models, specs, outcomes, as_of)
 
 
+def _two_run_history(spark: SparkSession, folder: str, job: str):
+    """Run the suite at the anomaly date and at the daily run time into one history.
+
+    The requests table is written once; only the clock-dependent models differ.
+    Returns (lake, models at the daily run time, history).
+    """
+    from civicmart.operators.checks import load_specs
+    from civicmart.plans import ingest, suite
+    from civicmart.sources.tables import read_check_specs
+
+    lake = _lake(spark, job)
+    requests = ingest.write_requests(lake, merged_requests(spark, folder))
+    specs = load_specs(read_check_specs(spark, folder))
+    history = models = None
+    for as_of in (ANOMALY_AS_OF, DEFAULT_AS_OF):
+        models = suite.build_models(requests, as_of, persist=True)
+        results = suite.check_results(suite.check_outcomes(models, specs, as_of), as_of)
+        history = suite.append_history(lake, results, as_of)
+    return lake, models, history
+
+
 def recent_check_results(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 latest outcomes after runs at the anomaly date and at the daily run time."""
-    from civicmart.plans import reports, suite
+    from civicmart.plans import reports
 
-    lake = _lake(spark, "recent_check_results")
-    history = None
-    for as_of in (ANOMALY_AS_OF, DEFAULT_AS_OF):
-        history = suite.append_history(lake, suite.check_results(_suite(spark, folder, as_of)[2], as_of), as_of)
-    return reports.recent_check_results(history)
+    return reports.recent_check_results(_two_run_history(spark, folder, "recent_check_results")[2])
 
 
 def materialize_marts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -412,18 +439,9 @@ def export_reports(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
     The export itself is unconditional; the daily run calls it only when the
     quality gate allows publishing.
     """
-    from civicmart.plans import publish, reports, suite
+    from civicmart.plans import publish, reports
 
-    lake, models = _stored_models(spark, folder, "export_reports", as_of)
-    from civicmart.operators.checks import load_specs
-    from civicmart.sources.tables import read_check_specs
-
-    specs = load_specs(read_check_specs(spark, folder))
-    history = None
-    for run_at in (ANOMALY_AS_OF, as_of):
-        run_models = models if run_at == as_of else _stored_models(spark, folder, "export_reports_prior", run_at)[1]
-        results = suite.check_results(suite.check_outcomes(run_models, specs, run_at), run_at)
-        history = suite.append_history(lake, results, run_at)
+    lake, models, history = _two_run_history(spark, folder, "export_reports")
     return publish.export_reports(lake, reports.all_reports(models, history, as_of))
 
 

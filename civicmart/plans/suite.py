@@ -8,6 +8,7 @@ gate, alerts and stored failures all derive from those outcomes.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,6 @@ from civicmart.plans import marts
 from civicmart.plans.lake import Lake
 from civicmart.plans.staging import stage_requests
 from civicmart.schema import DEFAULT_AS_OF
-from civicmart.session import checkpointed
 from civicmart.sinks.snapshots import read_current, read_partitions, replace_partitions, replace_table
 
 HISTORY_COLUMNS = ["test_name", "status", "failures", "model", "detected_at"]
@@ -28,14 +28,13 @@ HISTORY_COLUMNS = ["test_name", "status", "failures", "model", "detected_at"]
 ANOMALY_DATE_COLUMNS = {"stg_requests": "created_at", "complaints_daily": "complaint_date"}
 
 
-def build_models(requests: DataFrame, as_of: str = DEFAULT_AS_OF, materialize: bool = False) -> dict[str, DataFrame]:
+def build_models(requests: DataFrame, as_of: str = DEFAULT_AS_OF, persist: bool = False) -> dict[str, DataFrame]:
     """The six checked relations, keyed by the model names the suite uses.
 
-    With ``materialize`` the requests table and the marts are checkpointed once,
-    so checks that read a model several times do not recompute it.
+    With ``persist`` the marts are kept in executor memory (spilling to disk) so
+    checks that read a mart several times build it once; a lost block is rebuilt
+    from the requests table, whose lineage is a file scan.
     """
-    if materialize:
-        requests = checkpointed(requests)
     stg = stage_requests(requests)
     built = {
         "complaints_daily": marts.complaints_daily(stg),
@@ -43,8 +42,8 @@ def build_models(requests: DataFrame, as_of: str = DEFAULT_AS_OF, materialize: b
         "open_requests": marts.open_requests(stg, as_of),
         "pipeline_health": marts.feed_health(stg),
     }
-    if materialize:
-        built = {k: checkpointed(v) for k, v in built.items()}
+    if persist:
+        built = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in built.items()}
     return {"requests": requests, "stg_requests": stg, **built}
 
 

@@ -1,8 +1,8 @@
 """Replace a table, or some partitions of it, without deleting anything.
 
 A write never overwrites in place.  Each write goes to a new version folder and
-is published by appending one small commit record under ``_commits``; readers
-take the latest committed version.  So:
+is published by a small commit file under ``_commits``; readers take the latest
+committed version.  So:
 
 * a rerun replaces the previous run's rows, and no row of an earlier run
   survives in what readers see, even when a partition's rows vanish;
@@ -14,20 +14,26 @@ take the latest committed version.  So:
 folder per load in the raw backup, one per run in the check history): writing a
 load replaces that load only.  Reads of a keyed store are a semi-join against the
 latest commit per key, which Spark turns into partition pruning.
+
+Commit files are metadata written and listed through the Hadoop file system of
+the session (the same one Spark writes the data with), so they cost no Spark job.
+A commit file is written under a temporary name and renamed into place.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-_COMMIT_SCHEMA = "version string, part string, schema string"
+
+_COMMIT_NAME = re.compile(r"^\d{20}-[0-9a-f]{8}\.json$")
 
 
 def new_version() -> str:
@@ -35,15 +41,56 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _commit(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    rows.coalesce(1).write.mode("append").json(f"{path}/_commits")
+class _Fs:
+    """The Hadoop file system of a path, as seen by the session."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        jvm = spark.sparkContext._jvm
+        self._jvm = jvm
+        self._path = jvm.org.apache.hadoop.fs.Path(path)
+        self.fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def path(self, text: str):
+        return self._jvm.org.apache.hadoop.fs.Path(text)
+
+    def write_text(self, path: str, text: str) -> None:
+        tmp = self.path(f"{path}.tmp-{uuid.uuid4().hex}")
+        out = self.fs.create(tmp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if not self.fs.rename(tmp, self.path(path)):
+            raise OSError(f"could not publish {path}")
+
+    def read_text(self, path: str) -> str:
+        stream = self.fs.open(self.path(path))
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
+    def list_names(self, folder: str) -> list[str]:
+        p = self.path(folder)
+        if not self.fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in self.fs.listStatus(p)]
 
-def _commits(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_COMMIT_SCHEMA).json(f"{path}/_commits")
-    except AnalysisException:
-        return None
+
+def _commit(spark: SparkSession, path: str, version: str, schema: T.StructType, parts: list[str] | None) -> None:
+    body = json.dumps({"version": version, "schema": schema.jsonValue(), "parts": parts})
+    _Fs(spark, path).write_text(f"{path}/_commits/{version}.json", body)
+
+
+def _commit_names(spark: SparkSession, path: str) -> list[str]:
+    names = _Fs(spark, path).list_names(f"{path}/_commits")
+    return sorted(n for n in names if _COMMIT_NAME.match(n))
 
 
 def replace_table(
@@ -59,30 +106,25 @@ def replace_table(
     value is split over several tasks, and sorted within each file so readers can
     skip row groups.
     """
-    spark = df.sparkSession
     version = new_version()
     target = f"{path}/version={version}"
-    out = df
-    writer = None
     if partition_by is not None:
         order = [partition_by] + list(cluster_by or [])
         out = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
-        writer = out.write.partitionBy(partition_by)
+        out.write.partitionBy(partition_by).mode("errorifexists").parquet(target)
     else:
-        writer = out.write
-    writer.mode("errorifexists").parquet(target)
-    meta = spark.createDataFrame([(version, None, df.schema.json())], _COMMIT_SCHEMA)
-    _commit(spark, path, meta)
+        df.write.mode("errorifexists").parquet(target)
+    _commit(df.sparkSession, path, version, df.schema, None)
     return target
 
 
-def current_version(spark: SparkSession, path: str) -> tuple[str, str] | None:
-    """(version, schema json) of the latest commit of a table, or None if never written."""
-    commits = _commits(spark, path)
-    if commits is None:
+def current_version(spark: SparkSession, path: str) -> tuple[str, T.StructType] | None:
+    """(version, schema) of the latest commit of a table, or None if never written."""
+    names = _commit_names(spark, path)
+    if not names:
         return None
-    row = commits.orderBy(F.col("version").desc()).select("version", "schema").first()
-    return None if row is None else (row["version"], row["schema"])
+    meta = json.loads(_Fs(spark, path).read_text(f"{path}/_commits/{names[-1]}"))
+    return meta["version"], T.StructType.fromJson(meta["schema"])
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
@@ -90,8 +132,7 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     found = current_version(spark, path)
     if found is None:
         raise FileNotFoundError(f"no committed table at {path}")
-    version, schema_json = found
-    schema = T.StructType.fromJson(json.loads(schema_json))
+    version, schema = found
     df = spark.read.schema(schema).parquet(f"{path}/version={version}")
     return df.select(*schema.fieldNames())
 
@@ -99,36 +140,45 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
 def replace_partitions(df: DataFrame, path: str, key: str) -> str:
     """Write the rows of every ``key`` value in ``df`` as that value's new version.
 
-    Values not in ``df`` keep their current version.  ``key`` must be a string column.
+    Values not in ``df`` keep their current version.  ``key`` must be a string
+    column.  The values written are read from the folder listing, not the data.
     """
     spark = df.sparkSession
     version = new_version()
-    (
-        df.withColumn("_version", F.lit(version))
-        .write.partitionBy(key, "_version")
-        .mode("append")
-        .parquet(f"{path}/data")
-    )
-    written = df.select(F.col(key).cast("string").alias("part")).distinct()
-    meta = written.select(
-        F.lit(version).alias("version"), F.col("part"), F.lit(df.schema.json()).alias("schema")
-    )
-    _commit(spark, path, meta)
+    data = f"{path}/data"
+    df.withColumn("_version", F.lit(version)).write.partitionBy(key, "_version").mode("append").parquet(data)
+    fs = _Fs(spark, path)
+    parts = []
+    for name in fs.list_names(data):
+        if not name.startswith(f"{key}="):
+            continue
+        if fs.fs.exists(fs.path(f"{data}/{name}/_version={version}")):
+            raw = unquote(name[len(key) + 1 :])
+            parts.append(None if raw == "__HIVE_DEFAULT_PARTITION__" else raw)
+    _commit(spark, path, version, df.schema, parts)
     return version
 
 
 def read_partitions(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Every key value's latest committed rows, with ``key`` read back from the folder names."""
-    commits = _commits(spark, path)
-    if commits is None:
+    names = _commit_names(spark, path)
+    if not names:
         raise FileNotFoundError(f"no committed partitions at {path}")
-    schema_json = commits.orderBy(F.col("version").desc()).select("schema").first()["schema"]
-    schema = T.StructType.fromJson(json.loads(schema_json))
+    fs = _Fs(spark, path)
+    latest: dict[str | None, str] = {}
+    schema = None
+    for name in names:
+        meta = json.loads(fs.read_text(f"{path}/_commits/{name}"))
+        schema = T.StructType.fromJson(meta["schema"])
+        for part in meta["parts"] or []:
+            latest[part] = meta["version"]
     read_schema = T.StructType(
         [f for f in schema.fields if f.name != key]
         + [T.StructField(key, T.StringType()), T.StructField("_version", T.StringType())]
     )
-    latest = commits.groupBy("part").agg(F.max("version").alias("version"))
     data = spark.read.schema(read_schema).parquet(f"{path}/data")
-    cond = (data[key].eqNullSafe(latest["part"])) & (data["_version"] == latest["version"])
-    return data.join(latest, cond, "left_semi").select(*schema.fieldNames())
+    if not latest:
+        return data.limit(0).select(*schema.fieldNames())
+    current = spark.createDataFrame(list(latest.items()), "part string, version string")
+    cond = data[key].eqNullSafe(current["part"]) & (data["_version"] == current["version"])
+    return data.join(F.broadcast(current), cond, "left_semi").select(*schema.fieldNames())
