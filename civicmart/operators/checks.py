@@ -64,7 +64,7 @@ def load_specs(specs: DataFrame) -> list[CheckSpec]:
                 accepted_values=tuple(d["accepted_values"]) if d.get("accepted_values") is not None else None,
                 min_value=d.get("min_value"),
                 max_value=d.get("max_value"),
-                mostly=d.get("mostly"),
+                mostly=None if d.get("mostly") is None or d["mostly"] != d["mostly"] else float(d["mostly"]),
                 days_back=d.get("days_back"),
                 sensitivity=d.get("sensitivity"),
                 warn_after_hours=d.get("warn_after_hours"),

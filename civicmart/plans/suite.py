@@ -83,15 +83,59 @@ def _special_outcome(spec: CheckSpec, models: dict[str, DataFrame], as_of: str)
     )
 
 
+KNOWN_TYPES = checks.SIMPLE_TYPES + ("unique", "accepted_values", "freshness", "volume_anomalies", "dimension_anomalies")
+COLUMN_TYPES = ("not_null", "unique", "accepted_values", "between", "dimension_anomalies")
+
+
+def misconfigured(spec: CheckSpec, models: dict[str, DataFrame]) -> str | None:
+    """Why a configured check cannot be evaluated, or None when it can."""
+    if spec.check_type not in KNOWN_TYPES:
+        return f"unknown check type {spec.check_type!r}"
+    if spec.model not in models:
+        return f"unknown model {spec.model!r}"
+    if spec.check_type in COLUMN_TYPES:
+        if spec.column_name is None:
+            return "no column named"
+        if spec.column_name not in models[spec.model].columns:
+            return f"no column {spec.column_name!r} in {spec.model}"
+    if spec.check_type == "accepted_values" and spec.accepted_values is None:
+        return "no accepted values listed"
+    if spec.check_type == "volume_anomalies" and spec.model not in ANOMALY_DATE_COLUMNS:
+        return f"no date column known for {spec.model}"
+    return None
+
+
+def _error_outcomes(spark: SparkSession, specs: list[CheckSpec]) -> DataFrame:
+    rows = [(s.check_id, s.test_name, s.model, s.column_name, s.check_type, None, "error") for s in specs]
+    return spark.createDataFrame(
+        rows,
+        "check_id long, test_name string, model string, column_name string, check_type string, "
+        "failures long, status string",
+    )
+
+
 def check_outcomes(models: dict[str, DataFrame], specs: list[CheckSpec], as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """One row per configured check: id, name, model, column, type, failures and status."""
+    """One row per configured check: id, name, model, column, type, failures and status.
+
+    A check that cannot be evaluated (no column, unknown model or type) is an
+    ``error`` with NULL failures, which blocks publishing.
+    """
+    spark = next(iter(models.values())).sparkSession
+    broken = [s for s in specs if misconfigured(s, models) is not None]
+    usable = [s for s in specs if misconfigured(s, models) is None]
     parts = []
-    plain = checks.evaluate(models, [s for s in specs if s.check_type in checks.SIMPLE_TYPES + ("unique", "accepted_values")], as_of)
+    if broken:
+        parts.append(_error_outcomes(spark, broken))
+    plain = checks.evaluate(
+        models, [s for s in usable if s.check_type in checks.SIMPLE_TYPES + ("unique", "accepted_values")], as_of
+    )
     if plain is not None:
         parts.append(plain)
-    for s in specs:
+    for s in usable:
         if s.check_type in ("freshness", "volume_anomalies", "dimension_anomalies"):
             parts.append(_special_outcome(s, models, as_of))
+    if not parts:
+        return _error_outcomes(spark, [])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -168,7 +212,7 @@ def store_failures(
     }
     counts = []
     for s in specs:
-        if s.test_name not in failing:
+        if s.test_name not in failing or misconfigured(s, models) is not None:
             continue
         path = lake.failures(s.test_name)
         replace_table(checks.violations(models[s.model], s, as_of), path)
