@@ -5,41 +5,37 @@ then the greatest ``_load_id`` read as a decimal number, then the greatest
 ``_row_id`` in binary text order.  Rows with a NULL key cannot be merged and go to
 a rejects output instead.  Exact copies collapse to one row.
 
-The winner is found with ``max`` over a struct whose leading fields are the
-ordering keys.  That is a partial-then-final aggregate: every map task first
-reduces its own rows to one per key before the shuffle, so a key holding a large
-share of all versions costs one row per task on the wire, not all its versions.
-The rule is a total order, so merging is associative and idempotent: merging a
-batch into a merged table equals merging all rows at once, in any order.
+The winner is the first row per key under that ordering (``row_number() = 1``).
+Spark plans this as a partial top-1 per key on every map task, before the
+shuffle, then a final top-1: a key holding a large share of all versions costs
+one row per task on the wire.  Because the winner is a whole input row, column
+pruning passes through the merge, so a mart reads only the columns it uses from
+the landed files.  The rule is a total order, so merging is associative and
+idempotent: merging a batch into a merged table equals merging all rows at once,
+in any order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.functions.timecols import load_number
 
-_ORDER_FIELDS = ["__updated", "__load", "__row"]
 
-
-def _winner_struct(df: DataFrame) -> F.Column:
-    payload = [F.col(c) for c in df.columns if c != "unique_key"]
-    return F.struct(
-        F.col("updated_date").alias("__updated"),
-        load_number(F.col("_load_id")).alias("__load"),
-        F.col("_row_id").alias("__row"),
-        *payload,
+def _newest_first() -> Window:
+    return Window.partitionBy("unique_key").orderBy(
+        F.col("updated_date").desc(), load_number(F.col("_load_id")).desc(), F.col("_row_id").desc()
     )
 
 
 def merge_versions(rows: DataFrame) -> DataFrame:
     """One row per non-NULL ``unique_key``: its winning version, columns unchanged."""
-    columns = rows.columns
-    keyed = rows.filter(F.col("unique_key").isNotNull())
-    winners = keyed.groupBy("unique_key").agg(F.max(_winner_struct(keyed)).alias("__w"))
-    return winners.select(
-        *[F.col("unique_key") if c == "unique_key" else F.col(f"__w.{c}").alias(c) for c in columns]
+    return (
+        rows.filter(F.col("unique_key").isNotNull())
+        .withColumn("__rank", F.row_number().over(_newest_first()))
+        .filter(F.col("__rank") == 1)
+        .drop("__rank")
     )
 
 
@@ -55,17 +51,9 @@ def null_key_rows(rows: DataFrame) -> DataFrame:
 
 def winner_ids(rows: DataFrame) -> DataFrame:
     """``(unique_key, _row_id)`` of each key's winning version."""
-    keyed = rows.filter(F.col("unique_key").isNotNull())
-    best = keyed.groupBy("unique_key").agg(
-        F.max(
-            F.struct(
-                F.col("updated_date").alias("__updated"),
-                load_number(F.col("_load_id")).alias("__load"),
-                F.col("_row_id").alias("__row"),
-            )
-        ).alias("__w")
+    return merge_versions(rows.select("unique_key", "updated_date", "_load_id", "_row_id")).select(
+        "unique_key", "_row_id"
     )
-    return best.select("unique_key", F.col("__w.__row").alias("_row_id"))
 
 
 def loads_up_to(rows: DataFrame, upto: float | str | None) -> DataFrame:
