@@ -12,7 +12,8 @@ one row per task on the wire.  Because the winner is a whole input row, column
 pruning passes through the merge, so a mart reads only the columns it uses from
 the landed files.  The rule is a total order, so merging is associative and
 idempotent: merging a batch into a merged table equals merging all rows at once,
-in any order.
+in any order.  An upsert into a merged table shuffles only the rows of the keys
+the batch touches (see ``upsert``).
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicmart.functions.joins import BROADCAST_ROW_LIMIT
 from civicmart.functions.timecols import load_number
 
 
@@ -39,9 +41,24 @@ def merge_versions(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into ``target``; columns missing on either side become NULL."""
-    return merge_versions(target.unionByName(batch, allowMissingColumns=True))
+def upsert(target: DataFrame, batch: DataFrame, max_broadcast_keys: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Merge ``batch`` into ``target``, a table that already holds one row per key.
+
+    Target rows whose key is not in the batch are already winners and pass
+    through without a shuffle: the batch's distinct keys, when there are at most
+    ``max_broadcast_keys`` of them, are broadcast and split the target map-side
+    into touched and untouched rows; only touched rows and the batch are merged.
+    A larger key set falls back to merging the union.  Columns missing on either
+    side become NULL.
+    """
+    keys = batch.filter(F.col("unique_key").isNotNull()).select("unique_key").distinct()
+    if keys.limit(max_broadcast_keys + 1).count() > max_broadcast_keys:
+        return merge_versions(target.unionByName(batch, allowMissingColumns=True))
+    keys = F.broadcast(keys)
+    touched = target.join(keys, "unique_key", "left_semi")
+    untouched = target.join(keys, "unique_key", "left_anti")
+    changed = merge_versions(touched.unionByName(batch, allowMissingColumns=True))
+    return untouched.unionByName(changed, allowMissingColumns=True)
 
 
 def null_key_rows(rows: DataFrame) -> DataFrame:
