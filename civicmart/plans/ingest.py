@@ -151,3 +151,18 @@ def ingest_pull(
     if rows:
         log_load(lake, landed, "incremental", load_id)
     return table, rows
+
+
+def land_api_pages(spark: SparkSession, lake: Lake, load_id: str, options: dict[str, str]) -> DataFrame:
+    """Pull the feed API once into the page log of load ``load_id`` and return it as landed.
+
+    Later steps read the landed log, never the API again: a second pull could be
+    answered differently, and the page scan reads its input more than once.
+    """
+    from civicmart.sources.feed_api import FeedApiDataSource
+
+    spark.dataSource.register(FeedApiDataSource)
+    pages = spark.read.format(FeedApiDataSource.name()).options(**options).load()
+    store = f"{lake.root}/api_pages"
+    replace_partitions(pages.withColumn("load", F.lit(load_id)), store, "load")
+    return read_partitions(spark, store, "load").filter(F.col("load") == load_id).drop("load")
