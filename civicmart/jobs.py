@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.operators.merge import merge_versions
-from civicmart.plans import marts, reports
-from civicmart.plans import staging
-from civicmart.schema import DEFAULT_AS_OF
+from civicmart.plans import marts, reports, staging
+from civicmart.schema import ANOMALY_AS_OF, DEFAULT_AS_OF, DEFAULT_CURSOR, DEFAULT_LOAD_ID, DEFAULT_SPLIT
 from civicmart.sources.tables import read_request_loads
 
 
@@ -105,8 +104,6 @@ def merge_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return null_key_rows(read_request_loads(spark, folder))
 
 
-DEFAULT_CURSOR = "2025-05-13 05:00:00"
-
 
 def incremental_batch(spark: SparkSession, folder: str, cursor: str = DEFAULT_CURSOR) -> DataFrame:
     """The rows one incremental run at ``cursor`` loads."""
@@ -174,15 +171,13 @@ def feed_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
-def load_lineage(spark: SparkSession, folder: str, load_id: str = "1747803600.0") -> DataFrame:
+def load_lineage(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD_ID) -> DataFrame:
     """Typed records of today's load stamped with its load id and row ids."""
     from civicmart.operators.lineage import stamp_load
 
     return stamp_load(typed_ingest(spark, folder), load_id)
 
 
-DEFAULT_SPLIT = 1747112400
-
 
 def _lake(spark: SparkSession, job: str):
     from civicmart.plans.lake import Lake
@@ -249,7 +244,7 @@ def replay_backup(spark: SparkSession, folder: str, upto: float | None = None) -
     return ingest.replay(backup, upto)
 
 
-def ingest_api_pull(spark: SparkSession, folder: str, load_id: str = "1747803600.0") -> DataFrame:
+def ingest_api_pull(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD_ID) -> DataFrame:
     """Today's incremental load from the API page log into the merged landed feed."""
     from civicmart.plans import ingest
     from civicmart.sources.tables import read_api_pages
@@ -268,7 +263,7 @@ def _stored_models(spark: SparkSession, folder: str, job: str, as_of: str = DEFA
 
     lake = _lake(spark, job)
     requests = ingest.write_requests(lake, merged_requests(spark, folder))
-    stg = staging.stage_requests(requests)
+    stg = staging.publish_staging_view(staging.stage_requests(requests))
     stored = publish.materialize_marts(lake, publish.define_marts(stg, as_of))
     return lake, {"requests": requests, "stg_requests": stg, **stored}
 
@@ -335,8 +330,6 @@ def source_freshness(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_O
     return fresh(read_request_loads(spark, folder), as_of)
 
 
-ANOMALY_AS_OF = "2025-05-07 05:00:00"
-
 
 def volume_anomalies(spark: SparkSession, folder: str, as_of: str = ANOMALY_AS_OF) -> DataFrame:
     """Daily staging volume scored against its own recent history."""

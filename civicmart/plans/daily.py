@@ -17,7 +17,7 @@ from civicmart.operators.checks import CheckSpec
 from civicmart.operators.freshness import source_freshness
 from civicmart.plans import ingest, publish, reports, suite
 from civicmart.plans.lake import Lake
-from civicmart.plans.staging import stage_requests
+from civicmart.plans.staging import publish_staging_view, stage_requests
 from civicmart.schema import DEFAULT_AS_OF, DEFAULT_LOAD_ID
 from civicmart.sinks.snapshots import replace_table
 
@@ -46,7 +46,7 @@ def daily_run(
     failed = warned = errored = None
     published = False
     if fresh["status"] != "error":
-        stg = stage_requests(requests)
+        stg = publish_staging_view(stage_requests(requests))
         stored = publish.materialize_marts(lake, publish.define_marts(stg, as_of))
         models = {"requests": requests, "stg_requests": stg, **stored}
         outcomes = suite.check_outcomes(models, specs, as_of)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicmart.functions.concurrency import run_all
 from civicmart.plans import marts as mart_defs
 from civicmart.plans.lake import Lake
 from civicmart.schema import DEFAULT_AS_OF, MART_NAMES
@@ -40,12 +41,13 @@ def define_marts(stg: DataFrame, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFr
 def materialize_marts(lake: Lake, marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write every mart and return each as read back from its files."""
     spark = next(iter(marts.values())).sparkSession
-    out = {}
-    for name in MART_NAMES:
+
+    def write(name: str):
         part, cluster = MART_LAYOUT[name]
-        replace_table(marts[name], lake.mart(name), partition_by=part, cluster_by=cluster)
-        out[name] = read_current(spark, lake.mart(name))
-    return out
+        return lambda: replace_table(marts[name], lake.mart(name), partition_by=part, cluster_by=cluster)
+
+    run_all({name: write(name) for name in MART_NAMES})
+    return {name: read_current(spark, lake.mart(name)) for name in MART_NAMES}
 
 
 def read_marts(lake: Lake, spark) -> dict[str, DataFrame]:
@@ -72,9 +74,9 @@ def build_summary(stored: dict[str, DataFrame]) -> DataFrame:
 def export_reports(lake: Lake, reports: dict[str, DataFrame]) -> DataFrame:
     """Write each report dataset under its own name; one row per report with rows read back."""
     spark = next(iter(reports.values())).sparkSession
+    run_all({name: (lambda df=df, name=name: replace_table(df.coalesce(1), lake.export(name))) for name, df in reports.items()})
     parts = []
-    for name, df in reports.items():
-        replace_table(df.coalesce(1), lake.export(name))
+    for name in reports:
         parts.append(
             read_current(spark, lake.export(name))
             .agg(F.count(F.lit(1)).alias("rows_written"))

@@ -21,9 +21,7 @@ from civicmart.operators.merge import MERGED_REQUESTS_SQL, NULL_KEY_ROWS_SQL
 from civicmart.plans.marts import COMPLAINTS_DAILY_SQL, FEED_HEALTH_SQL, OPEN_REQUESTS_SQL, RESOLUTION_TIME_SQL
 from civicmart.plans.reports import REPORT_SOURCES, REPORTS_SQL
 from civicmart.plans.staging import staged_sql
-from civicmart.schema import ANOMALY_AS_OF, DEFAULT_AS_OF
-
-DEFAULT_CURSOR = "2025-05-13 05:00:00"
+from civicmart.schema import ANOMALY_AS_OF, DEFAULT_AS_OF, DEFAULT_CURSOR
 
 
 def model_sql(as_of: str = DEFAULT_AS_OF) -> dict[str, str]:

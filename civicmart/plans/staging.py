@@ -90,3 +90,9 @@ def staged_sql(requests_sql: str) -> str:
         "updated_date AS loaded_at",
     ]
     return f"SELECT {', '.join(cols)} FROM ({requests_sql}) WHERE unique_key IS NOT NULL"
+
+
+def publish_staging_view(stg: DataFrame, name: str = "stg_requests") -> DataFrame:
+    """Publish staging as a session view, never stored: models and ad-hoc SQL read it by name."""
+    stg.createOrReplaceTempView(name)
+    return stg.sparkSession.table(name)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.functions import timestamp_literal
+from civicmart.functions.concurrency import run_all
 from civicmart.operators import anomalies, checks
 from civicmart.operators.checks import CheckSpec
 from civicmart.operators.freshness import source_freshness
@@ -210,17 +211,19 @@ def store_failures(
         .select("test_name")
         .collect()
     }
-    counts = []
-    for s in specs:
-        if s.test_name not in failing or misconfigured(s, models) is not None:
-            continue
-        path = lake.failures(s.test_name)
-        replace_table(checks.violations(models[s.model], s, as_of), path)
-        counts.append(
-            read_current(spark, path).agg(F.count(F.lit(1)).alias("stored_rows")).select(
-                F.lit(s.test_name).alias("test_name"), F.lit(s.model).alias("model"), "stored_rows"
-            )
-        )
+    to_store = [s for s in specs if s.test_name in failing and misconfigured(s, models) is None]
+    run_all(
+        {
+            s.test_name: (lambda s=s: replace_table(checks.violations(models[s.model], s, as_of), lake.failures(s.test_name)))
+            for s in to_store
+        }
+    )
+    counts = [
+        read_current(spark, lake.failures(s.test_name))
+        .agg(F.count(F.lit(1)).alias("stored_rows"))
+        .select(F.lit(s.test_name).alias("test_name"), F.lit(s.model).alias("model"), "stored_rows")
+        for s in to_store
+    ]
     if not counts:
         return spark.createDataFrame([], "test_name string, model string, stored_rows bigint")
     out = counts[0]

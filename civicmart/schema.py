@@ -74,6 +74,9 @@ ANOMALY_AS_OF = "2025-05-07 05:00:00"
 FIRST_CURSOR = "2025-01-01 00:00:00"
 MART_START = "2025-01-01 00:00:00"
 DEFAULT_LOAD_ID = "1747803600.0"
+# Cursor of the incremental run before the daily run, and the epoch seconds of that run.
+DEFAULT_CURSOR = "2025-05-13 05:00:00"
+DEFAULT_SPLIT = 1747112400
 
 # Age buckets of the open backlog: (upper bound in hours, label); labels use an en dash.
 AGE_BUCKETS: list[tuple[int | None, str]] = [

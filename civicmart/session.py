@@ -52,9 +52,3 @@ def job_folder(spark: SparkSession, job: str) -> str:
 def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of a job."""
     return f"{work_root(spark)}/civicmart/{job}/run-{uuid.uuid4().hex}"
-
-
-def checkpointed(df):
-    """Cut the lineage of ``df`` by a reliable checkpoint in the shared folder."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
