@@ -278,13 +278,16 @@ def _checked_models(spark: SparkSession, folder: str, job: str, as_of: str = DEF
     return suite.build_models(requests, as_of, persist=True)
 
 
-def _suite(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, job: str = "checks"):
+def _suite(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, job: str = "checks", only: str | None = None):
+    """Models, configured checks and their outcomes; ``only`` keeps the checks of one type."""
     from civicmart.operators.checks import load_specs
     from civicmart.plans import suite
     from civicmart.sources.tables import read_check_specs
 
     models = _checked_models(spark, folder, job, as_of)
     specs = load_specs(read_check_specs(spark, folder))
+    if only is not None:
+        specs = [s for s in specs if s.check_type == only]
     return models, specs, suite.check_outcomes(models, specs, as_of)
 
 
@@ -292,35 +295,35 @@ def check_not_null(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
     """NULL counts of every configured not-null check."""
     from civicmart.plans.suite import of_type
 
-    return of_type(_suite(spark, folder, as_of)[2], "not_null")
+    return of_type(_suite(spark, folder, as_of, only="not_null")[2], "not_null")
 
 
 def check_unique(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Repeated-value counts of every configured uniqueness check."""
     from civicmart.plans.suite import of_type
 
-    return of_type(_suite(spark, folder, as_of)[2], "unique")
+    return of_type(_suite(spark, folder, as_of, only="unique")[2], "unique")
 
 
 def check_accepted_values(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Outside-value counts of every configured accepted-values check."""
     from civicmart.plans.suite import of_type
 
-    return of_type(_suite(spark, folder, as_of)[2], "accepted_values")
+    return of_type(_suite(spark, folder, as_of, only="accepted_values")[2], "accepted_values")
 
 
 def check_between(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Out-of-range counts and pass share of every configured range check."""
     from civicmart.plans.suite import of_type
 
-    return of_type(_suite(spark, folder, as_of)[2], "between")
+    return of_type(_suite(spark, folder, as_of, only="between")[2], "between")
 
 
 def check_row_count(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Row-count bound checks of whole models."""
     from civicmart.plans.suite import of_type
 
-    return of_type(_suite(spark, folder, as_of)[2], "row_count")
+    return of_type(_suite(spark, folder, as_of, only="row_count")[2], "row_count")
 
 
 def source_freshness(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -93,69 +93,104 @@ def in_range(col: Column, lo: Column | None, hi: Column | None) -> Column:
     return cond
 
 
-def _result(spec: CheckSpec, failures: Column, status: Column) -> Column:
-    return F.struct(
-        F.lit(spec.check_id).cast("long").alias("check_id"),
-        F.lit(spec.test_name).alias("test_name"),
-        F.lit(spec.model).alias("model"),
-        F.lit(spec.column_name).cast("string").alias("column_name"),
-        F.lit(spec.check_type).alias("check_type"),
-        failures.cast("long").alias("failures"),
-        status.alias("status"),
+def sql_text(value) -> str:
+    """A SQL string literal (or NULL) for ``value``."""
+    if value is None:
+        return "NULL"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def _bound_sql(text: str | None, type_name: str, as_of: str) -> str | None:
+    if text is None:
+        return None
+    value = f"CAST({sql_text(as_of)} AS TIMESTAMP_NTZ)" if text == "now" else sql_text(text)
+    return f"CAST({value} AS {type_name})"
+
+
+def _range_sql(column_sql: str, lo: str | None, hi: str | None) -> str:
+    parts = [f"{column_sql} >= {lo}"] if lo is not None else []
+    parts += [f"{column_sql} <= {hi}"] if hi is not None else []
+    return " AND ".join(parts) or "true"
+
+
+def result_row_sql(spec: CheckSpec, failures_sql: str, status_sql: str) -> str:
+    """The fields of one outcome row, in ``RESULT_COLUMNS`` order, as SQL."""
+    return ", ".join(
+        [
+            f"CAST({spec.check_id} AS BIGINT)",
+            sql_text(spec.test_name),
+            sql_text(spec.model),
+            f"CAST({sql_text(spec.column_name)} AS STRING)",
+            sql_text(spec.check_type),
+            f"CAST({failures_sql} AS BIGINT)",
+            status_sql,
+        ]
     )
 
 
-def _fail_if_any(failures: Column) -> Column:
-    return F.when(failures > 0, F.lit("fail")).otherwise(F.lit("pass"))
+def stack_rows(rows: list[str]) -> str:
+    """A ``stack`` generator turning outcome rows into ``RESULT_COLUMNS``."""
+    return f"stack({len(rows)}, {', '.join(rows)}) AS ({', '.join(RESULT_COLUMNS)})"
+
+
+def _fail_if_any_sql(failures_sql: str) -> str:
+    return f"CASE WHEN {failures_sql} > 0 THEN 'fail' ELSE 'pass' END"
 
 
 def simple_checks(model: DataFrame, specs: list[CheckSpec], as_of: str) -> DataFrame | None:
-    """not_null, between and row_count checks of one model in a single aggregate pass."""
+    """not_null, between and row_count checks of one model in a single aggregate pass.
+
+    The aggregates and the outcome rows are written as SQL expressions, so a
+    suite of many checks is planned with a few calls rather than many.
+    """
     specs = [s for s in specs if s.check_type in SIMPLE_TYPES]
     if not specs:
         return None
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    results = []
+    aggs = ["count(1) AS __rows"]
+    rows = []
     for s in specs:
         tag = f"__c{s.check_id}"
         if s.check_type == "not_null":
-            aggs.append(F.count_if(F.col(s.column_name).isNull()).alias(tag))
-            failures = F.col(tag)
-            results.append(_result(s, failures, _fail_if_any(failures)))
+            aggs.append(f"count_if({sql_name(s.column_name)} IS NULL) AS {tag}")
+            rows.append(result_row_sql(s, tag, _fail_if_any_sql(tag)))
         elif s.check_type == "between":
-            col = F.col(s.column_name)
-            dtype = model.schema[s.column_name].dataType
-            ok = in_range(col, bound_literal(s.min_value, dtype, as_of), bound_literal(s.max_value, dtype, as_of))
-            aggs.append(F.count_if(col.isNotNull() & ~ok).alias(tag))
-            aggs.append(F.count(col).alias(tag + "n"))
-            failures, nonnull = F.col(tag), F.col(tag + "n")
-            share = F.when(nonnull == 0, F.lit(1.0)).otherwise((nonnull - failures).cast("double") / nonnull)
+            col = sql_name(s.column_name)
+            type_name = model.schema[s.column_name].dataType.simpleString()
+            ok = _range_sql(col, _bound_sql(s.min_value, type_name, as_of), _bound_sql(s.max_value, type_name, as_of))
+            aggs.append(f"count_if({col} IS NOT NULL AND NOT ({ok})) AS {tag}")
+            aggs.append(f"count({col}) AS {tag}n")
+            share = f"CASE WHEN {tag}n = 0 THEN CAST(1 AS DOUBLE) ELSE CAST({tag}n - {tag} AS DOUBLE) / {tag}n END"
             mostly = 1.0 if s.mostly is None else float(s.mostly)
-            status = F.when(share >= F.lit(mostly), F.lit("pass")).otherwise(F.lit("fail"))
-            results.append(_result(s, failures, status))
+            status = f"CASE WHEN {share} >= CAST('{mostly!r}' AS DOUBLE) THEN 'pass' ELSE 'fail' END"
+            rows.append(result_row_sql(s, tag, status))
         else:
-            n = F.col("__rows")
-            lo = None if s.min_value is None else F.lit(s.min_value).cast("long")
-            hi = None if s.max_value is None else F.lit(s.max_value).cast("long")
-            failures = F.when(in_range(n, lo, hi), F.lit(0)).otherwise(F.lit(1))
-            results.append(_result(s, failures, _fail_if_any(failures)))
-    return model.agg(*aggs).select(F.explode(F.array(*results)).alias("r")).select("r.*")
+            lo = None if s.min_value is None else f"CAST({sql_text(s.min_value)} AS BIGINT)"
+            hi = None if s.max_value is None else f"CAST({sql_text(s.max_value)} AS BIGINT)"
+            failures = f"CASE WHEN {_range_sql('__rows', lo, hi)} THEN 0 ELSE 1 END"
+            rows.append(result_row_sql(s, failures, _fail_if_any_sql(failures)))
+    return model.agg(*[F.expr(a) for a in aggs]).selectExpr(stack_rows(rows))
 
 
 def unique_check(model: DataFrame, spec: CheckSpec) -> DataFrame:
     """Distinct non-NULL values seen in more than one row."""
     col = F.col(spec.column_name)
     repeated = model.filter(col.isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1")
-    failures = F.count(F.lit(1))
-    return repeated.agg(_result(spec, failures, _fail_if_any(failures)).alias("r")).select("r.*")
+    return repeated.agg(F.count(F.lit(1)).alias("__f")).selectExpr(
+        stack_rows([result_row_sql(spec, "__f", _fail_if_any_sql("__f"))])
+    )
 
 
 def accepted_values_check(model: DataFrame, spec: CheckSpec) -> DataFrame:
     """Distinct non-NULL values outside the accepted list."""
     col = F.col(spec.column_name)
     outside = model.filter(col.isNotNull() & ~col.isin(list(spec.accepted_values or ())))
-    failures = F.count_distinct(col)
-    return outside.agg(_result(spec, failures, _fail_if_any(failures)).alias("r")).select("r.*")
+    return outside.agg(F.count_distinct(col).alias("__f")).selectExpr(
+        stack_rows([result_row_sql(spec, "__f", _fail_if_any_sql("__f"))])
+    )
 
 
 def evaluate(models: dict[str, DataFrame], specs: list[CheckSpec], as_of: str) -> DataFrame | None:

@@ -73,14 +73,8 @@ def _special_outcome(spec: CheckSpec, models: dict[str, DataFrame], as_of: str)
         source = scores.agg(F.count_if("is_anomalous").alias("__flagged"))
         failures = F.col("__flagged")
         status = F.when(failures > 0, F.lit("warn")).otherwise(F.lit("pass"))
-    return source.select(
-        F.lit(spec.check_id).cast("long").alias("check_id"),
-        F.lit(spec.test_name).alias("test_name"),
-        F.lit(spec.model).alias("model"),
-        F.lit(spec.column_name).cast("string").alias("column_name"),
-        F.lit(spec.check_type).alias("check_type"),
-        failures.cast("long").alias("failures"),
-        status.alias("status"),
+    return source.select(failures.alias("__f"), status.alias("__s")).selectExpr(
+        checks.stack_rows([checks.result_row_sql(spec, "__f", "__s")])
     )
 
 
@@ -88,16 +82,19 @@ KNOWN_TYPES = checks.SIMPLE_TYPES + ("unique", "accepted_values", "freshness", "
 COLUMN_TYPES = ("not_null", "unique", "accepted_values", "between", "dimension_anomalies")
 
 
-def misconfigured(spec: CheckSpec, models: dict[str, DataFrame]) -> str | None:
-    """Why a configured check cannot be evaluated, or None when it can."""
+def misconfigured(spec: CheckSpec, columns: dict[str, list[str]]) -> str | None:
+    """Why a configured check cannot be evaluated, or None when it can.
+
+    ``columns`` maps each model name to its column names.
+    """
     if spec.check_type not in KNOWN_TYPES:
         return f"unknown check type {spec.check_type!r}"
-    if spec.model not in models:
+    if spec.model not in columns:
         return f"unknown model {spec.model!r}"
     if spec.check_type in COLUMN_TYPES:
         if spec.column_name is None:
             return "no column named"
-        if spec.column_name not in models[spec.model].columns:
+        if spec.column_name not in columns[spec.model]:
             return f"no column {spec.column_name!r} in {spec.model}"
     if spec.check_type == "accepted_values" and spec.accepted_values is None:
         return "no accepted values listed"
@@ -106,6 +103,10 @@ def misconfigured(spec: CheckSpec, models: dict[str, DataFrame]) -> str | None:
     return None
 
 
+def model_columns(models: dict[str, DataFrame]) -> dict[str, list[str]]:
+    return {name: df.columns for name, df in models.items()}
+
+
 def _error_outcomes(spark: SparkSession, specs: list[CheckSpec]) -> DataFrame:
     rows = [(s.check_id, s.test_name, s.model, s.column_name, s.check_type, None, "error") for s in specs]
     return spark.createDataFrame(
@@ -122,8 +123,9 @@ def check_outcomes(models: dict[str, DataFrame], specs: list[CheckSpec], as_of:
     ``error`` with NULL failures, which blocks publishing.
     """
     spark = next(iter(models.values())).sparkSession
-    broken = [s for s in specs if misconfigured(s, models) is not None]
-    usable = [s for s in specs if misconfigured(s, models) is None]
+    columns = model_columns(models)
+    broken = [s for s in specs if misconfigured(s, columns) is not None]
+    usable = [s for s in specs if misconfigured(s, columns) is None]
     parts = []
     if broken:
         parts.append(_error_outcomes(spark, broken))
@@ -211,7 +213,8 @@ def store_failures(
         .select("test_name")
         .collect()
     }
-    to_store = [s for s in specs if s.test_name in failing and misconfigured(s, models) is None]
+    columns = model_columns(models)
+    to_store = [s for s in specs if s.test_name in failing and misconfigured(s, columns) is None]
     run_all(
         {
             s.test_name: (lambda s=s: replace_table(checks.violations(models[s.model], s, as_of), lake.failures(s.test_name)))
