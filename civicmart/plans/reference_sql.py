@@ -21,6 +21,8 @@ from civicmart.operators.merge import MERGED_REQUESTS_SQL, NULL_KEY_ROWS_SQL
 from civicmart.plans.marts import COMPLAINTS_DAILY_SQL, FEED_HEALTH_SQL, OPEN_REQUESTS_SQL, RESOLUTION_TIME_SQL
 from civicmart.plans.reports import REPORT_SOURCES, REPORTS_SQL
 from civicmart.plans.staging import staged_sql
+from civicmart.sources.api_pages import API_PAGE_SCAN_SQL, FETCH_SUMMARY_SQL, SERVED_RECORDS_SQL
+from civicmart.sources.records import feed_schema_check_sql, typed_records_sql
 from civicmart.schema import ANOMALY_AS_OF, DEFAULT_AS_OF, DEFAULT_CURSOR
 
 
@@ -114,6 +116,10 @@ def all_query_sql() -> dict[str, str]:
     )
     out["source_freshness"] = SOURCE_FRESHNESS_SQL.format(as_of=DEFAULT_AS_OF)
     out["materialize_marts"] = models["complaints_daily"]
+    out["fetch_summary"] = FETCH_SUMMARY_SQL
+    out["feed_schema_check"] = feed_schema_check_sql(SERVED_RECORDS_SQL)
+    out["api_page_scan"] = API_PAGE_SCAN_SQL
+    out["typed_ingest"] = typed_records_sql(API_PAGE_SCAN_SQL)
     out["build_marts"] = " UNION ALL ".join(
         f"SELECT '{name}' AS model, CAST(count(*) AS BIGINT) AS rows_written, "
         f"{part} AS partition_column FROM ({models[name]})"
