@@ -23,7 +23,8 @@ from civicmart.plans.reports import REPORT_SOURCES, REPORTS_SQL
 from civicmart.plans.staging import staged_sql
 from civicmart.sources.api_pages import API_PAGE_SCAN_SQL, FETCH_SUMMARY_SQL, SERVED_RECORDS_SQL
 from civicmart.sources.records import feed_schema_check_sql, typed_records_sql
-from civicmart.schema import ANOMALY_AS_OF, DEFAULT_AS_OF, DEFAULT_CURSOR
+from civicmart.operators.lineage import stamped_sql
+from civicmart.schema import ANOMALY_AS_OF, DEFAULT_AS_OF, DEFAULT_CURSOR, DEFAULT_LOAD_ID, REQUEST_COLUMNS
 
 
 def model_sql(as_of: str = DEFAULT_AS_OF) -> dict[str, str]:
@@ -120,6 +121,16 @@ def all_query_sql() -> dict[str, str]:
     out["feed_schema_check"] = feed_schema_check_sql(SERVED_RECORDS_SQL)
     out["api_page_scan"] = API_PAGE_SCAN_SQL
     out["typed_ingest"] = typed_records_sql(API_PAGE_SCAN_SQL)
+    stamped = stamped_sql(out["typed_ingest"], DEFAULT_LOAD_ID)
+    out["load_lineage"] = stamped
+    columns = ", ".join(REQUEST_COLUMNS)
+    batch = (
+        f"SELECT {columns} FROM ({stamped}) "
+        "WHERE updated_date > (SELECT max(updated_date) FROM request_loads)"
+    )
+    out["ingest_api_pull"] = MERGED_REQUESTS_SQL.replace(
+        "FROM request_loads", f"FROM (SELECT {columns} FROM request_loads UNION ALL {batch})"
+    )
     out["build_marts"] = " UNION ALL ".join(
         f"SELECT '{name}' AS model, CAST(count(*) AS BIGINT) AS rows_written, "
         f"{part} AS partition_column FROM ({models[name]})"
