@@ -270,12 +270,13 @@ def _stored_models(spark: SparkSession, folder: str, job: str, as_of: str = DEFA
 
 def _checked_models(spark: SparkSession, folder: str, job: str, as_of: str = DEFAULT_AS_OF):
     """The six checked relations: the requests table written as files, staging over
-    it, and the marts built from staging and persisted while the suite reads them."""
+    it, and the marts built from staging.  Each suite evaluation is one Spark job, in
+    which identical mart subplans share their shuffles, so nothing is cached."""
     from civicmart.plans import ingest, suite
 
     lake = _lake(spark, job)
     requests = ingest.write_requests(lake, merged_requests(spark, folder))
-    return suite.build_models(requests, as_of, persist=True)
+    return suite.build_models(requests, as_of)
 
 
 def _suite(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, job: str = "checks", only: str | None = None):
@@ -402,7 +403,7 @@ def _two_run_history(spark: SparkSession, folder: str, job: str):
     specs = load_specs(read_check_specs(spark, folder))
     history = models = None
     for as_of in (ANOMALY_AS_OF, DEFAULT_AS_OF):
-        models = suite.build_models(requests, as_of, persist=True)
+        models = suite.build_models(requests, as_of)
         results = suite.check_results(suite.check_outcomes(models, specs, as_of), as_of)
         history = suite.append_history(lake, results, as_of)
     return lake, models, history

@@ -116,15 +116,15 @@ def replay(backup: DataFrame, upto: float | str | None = None) -> DataFrame:
 def pull_batch(pages: DataFrame, cursor: str, load_id: str = DEFAULT_LOAD_ID):
     """Today's batch from the page log: typed rows of complete fetches after ``cursor``.
 
-    Returns (batch, rejected records, unparseable pages).  Fails when a key range
-    has no complete fetch.
+    Returns (batch, rejected records, unparseable pages, the page scan).  Fails
+    when a key range has no complete fetch.
     """
     scan = scan_pages(pages)
     assert_every_range_complete(scan.fetches)
     typed = type_records(scan.records)
     fresh = cur.incremental_batch(typed.rows, cursor)
     batch = stamp_load(fresh, load_id).select(*REQUEST_COLUMNS)
-    return batch, typed.rejects, scan.bad_pages
+    return batch, typed.rejects, scan.bad_pages, scan
 
 
 def ingest_pull(
@@ -140,12 +140,13 @@ def ingest_pull(
     row that moves the cursor.  The merge reads the batch back from its backup,
     so a rerun after a stop merges exactly what was landed.
     """
-    batch, rejected, bad_pages = pull_batch(pages, cursor, load_id)
+    batch, rejected, bad_pages, scan = pull_batch(pages, cursor, load_id)
     replace_partitions(rejected.withColumn("__load", F.lit(load_id)), f"{lake.quarantine}/records", "__load")
     replace_partitions(bad_pages.withColumn("__load", F.lit(load_id)), f"{lake.quarantine}/pages", "__load")
     replace_partitions(batch, lake.backup, "_load_id")
     landed = read_partitions(pages.sparkSession, lake.backup, "_load_id").filter(F.col("_load_id") == load_id)
     rows = landed.count()
+    scan.meta.unpersist()
     write_rejects(lake, landed, load_id)
     table = write_requests(lake, upsert(target, landed))
     if rows:
