@@ -17,7 +17,10 @@ latest commit per key, which Spark turns into partition pruning.
 
 Commit files are metadata written and listed through the Hadoop file system of
 the session (the same one Spark writes the data with), so they cost no Spark job.
-A commit file is written under a temporary name and renamed into place.
+A commit file is written under a temporary name and renamed into place.  Every
+``MANIFEST_EVERY`` commits of a keyed store, the writer also publishes a manifest
+with the latest version of every key, so a reader opens one manifest and the few
+commits after it however long the store's history is.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ from pyspark.sql import types as T
 
 
 _COMMIT_NAME = re.compile(r"^\d{20}-[0-9a-f]{8}\.json$")
+_MANIFEST_NAME = re.compile(r"^manifest-(\d{20}-[0-9a-f]{8})\.json$")
+MANIFEST_EVERY = 16
 
 
 def new_version() -> str:
@@ -156,22 +161,48 @@ def replace_partitions(df: DataFrame, path: str, key: str) -> str:
             raw = unquote(name[len(key) + 1 :])
             parts.append(None if raw == "__HIVE_DEFAULT_PARTITION__" else raw)
     _commit(spark, path, version, df.schema, parts)
+    _maybe_write_manifest(spark, path)
     return version
 
 
-def read_partitions(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Every key value's latest committed rows, with ``key`` read back from the folder names."""
-    names = _commit_names(spark, path)
-    if not names:
-        raise FileNotFoundError(f"no committed partitions at {path}")
+def _latest_parts(spark: SparkSession, path: str) -> tuple[dict[str | None, str], dict | None, list[str]]:
+    """(latest version per key, last schema json, commit names after the newest manifest)."""
     fs = _Fs(spark, path)
+    names = fs.list_names(f"{path}/_commits")
+    manifests = sorted(n for n in names if _MANIFEST_NAME.match(n))
     latest: dict[str | None, str] = {}
     schema = None
-    for name in names:
+    since = ""
+    if manifests:
+        meta = json.loads(fs.read_text(f"{path}/_commits/{manifests[-1]}"))
+        latest = {None if k == "\u0000" else k: v for k, v in meta["latest"].items()}
+        schema = meta["schema"]
+        since = _MANIFEST_NAME.match(manifests[-1]).group(1)
+    pending = sorted(n for n in names if _COMMIT_NAME.match(n) and n[:-5] > since)
+    for name in pending:
         meta = json.loads(fs.read_text(f"{path}/_commits/{name}"))
-        schema = T.StructType.fromJson(meta["schema"])
+        schema = meta["schema"]
         for part in meta["parts"] or []:
             latest[part] = meta["version"]
+    return latest, schema, pending
+
+
+def _maybe_write_manifest(spark: SparkSession, path: str) -> None:
+    latest, schema, pending = _latest_parts(spark, path)
+    if len(pending) < MANIFEST_EVERY:
+        return
+    body = json.dumps(
+        {"latest": {"\u0000" if k is None else k: v for k, v in latest.items()}, "schema": schema}
+    )
+    _Fs(spark, path).write_text(f"{path}/_commits/manifest-{pending[-1][:-5]}.json", body)
+
+
+def read_partitions(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Every key value's latest committed rows, with ``key`` read back from the folder names."""
+    latest, schema_json, _ = _latest_parts(spark, path)
+    if schema_json is None:
+        raise FileNotFoundError(f"no committed partitions at {path}")
+    schema = T.StructType.fromJson(schema_json)
     read_schema = T.StructType(
         [f for f in schema.fields if f.name != key]
         + [T.StructField(key, T.StringType()), T.StructField("_version", T.StringType())]

@@ -78,3 +78,19 @@ def test_stream_upsert_equals_merge_and_restart_changes_nothing(spark, odd):
     assert_same_rows(rows_of_spark(out3), rows_of_spark(out2))
     rejects = read_partitions(spark, lake.rejects, "batch")
     assert rejects.count() == rows.filter(F.col("unique_key").isNull()).count()
+
+
+def test_keyed_store_reads_through_manifests(spark):
+    from civicmart.sinks import snapshots
+
+    path = tempfile.mkdtemp(prefix="snap-") + "/log"
+    for i in range(snapshots.MANIFEST_EVERY * 2 + 3):
+        rows = [(f"k{i % 5}", i)] + ([(None, i)] if i % 7 == 0 else [])
+        replace_partitions(spark.createDataFrame(rows, "key string, n int"), path, "key")
+    names = os.listdir(path + "/_commits")
+    assert any(n.startswith("manifest-") for n in names)
+    got = sorted((r["key"] is None, r["key"] or "", r["n"]) for r in read_partitions(spark, path, "key").collect())
+    last = snapshots.MANIFEST_EVERY * 2 + 2
+    want = sorted([(False, f"k{k}", max(i for i in range(last + 1) if i % 5 == k)) for k in range(5)]
+                  + [(True, "", max(i for i in range(last + 1) if i % 7 == 0))])
+    assert got == want
