@@ -120,10 +120,16 @@ def next_cursor(spark: SparkSession, folder: str, cursor: str = DEFAULT_CURSOR)
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The load log of every landed load."""
+    """The load log of every landed load, appended once the merged table is written."""
     from civicmart.operators import cursor as cur
+    from civicmart.plans import ingest
+    from civicmart.sinks.snapshots import read_partitions, replace_partitions
 
-    return cur.load_summary(read_request_loads(spark, folder))
+    lake = _lake(spark, "load_summary")
+    rows = read_request_loads(spark, folder)
+    ingest.write_requests(lake, merge_versions(rows))
+    replace_partitions(cur.load_summary(rows), f"{lake.root}/load_summaries", "load_id")
+    return read_partitions(spark, f"{lake.root}/load_summaries", "load_id")
 
 
 def late_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,8 +147,15 @@ def _scan(spark: SparkSession, folder: str):
 
 
 def api_page_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record served by a complete fetch of today's pulls."""
-    return _scan(spark, folder).records
+    """One row per record served by a complete fetch of today's pulls.
+
+    Incomplete fetches and unparseable pages are reported to the job's quarantine.
+    """
+    from civicmart.plans.ingest import report_page_scan
+
+    scan = _scan(spark, folder)
+    report_page_scan(_lake(spark, "api_page_scan"), scan, DEFAULT_LOAD_ID)
+    return scan.records
 
 
 def fetch_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,10 +168,13 @@ def fetch_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Served records typed to the declared feed fields; misfits are left out (see rejects)."""
+    """Served records typed to the declared feed fields; misfits go to the job's quarantine."""
+    from civicmart.plans.ingest import quarantine_records
     from civicmart.sources.records import type_records
 
-    return type_records(api_page_scan(spark, folder)).rows
+    typed = type_records(api_page_scan(spark, folder))
+    quarantine_records(_lake(spark, "typed_ingest"), typed.rejects, DEFAULT_LOAD_ID)
+    return typed.rows
 
 
 def feed_schema_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,10 +382,25 @@ def check_results(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
 
 
 def quality_gate(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Outcome counts of the suite and whether today's reports may be published."""
-    from civicmart.plans import suite
+    """Outcome counts of the suite and whether today's reports may be published.
 
-    return suite.quality_gate(suite.check_results(_suite(spark, folder, as_of)[2], as_of), as_of)
+    Freshness is graded first; the outcomes are stored, appended to the results
+    history and failing checks' rows are kept before the gate is read from them.
+    """
+    from civicmart.plans import suite
+    from civicmart.sinks.snapshots import read_current, replace_table
+
+    lake = _lake(spark, "quality_gate")
+    models, specs, outcomes = _suite(spark, folder, as_of, job="quality_gate")
+    freshness = [s for s in specs if s.check_type == "freshness"]
+    if freshness:
+        suite.check_outcomes(models, freshness, as_of).collect()
+    replace_table(outcomes, f"{lake.root}/checks/outcomes")
+    stored = read_current(spark, f"{lake.root}/checks/outcomes")
+    results = suite.check_results(stored, as_of)
+    suite.append_history(lake, results, as_of)
+    suite.store_failures(lake, models, specs, stored, as_of).collect()
+    return suite.quality_gate(results, as_of)
 
 
 def monitor_alerts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -113,6 +113,25 @@ def replay(backup: DataFrame, upto: float | str | None = None) -> DataFrame:
     return merge_versions(loads_up_to(backup, upto))
 
 
+def report_page_scan(lake: Lake, scan, load_id: str) -> None:
+    """Keep the pull's unparseable pages and incomplete fetches for inspection; replaces
+    an earlier report of the same load, and logs how many there were."""
+    import logging
+
+    replace_partitions(scan.bad_pages.withColumn("__load", F.lit(load_id)), f"{lake.quarantine}/pages", "__load")
+    incomplete = scan.fetches.filter(~F.col("complete")).drop("key_range")
+    replace_partitions(incomplete.withColumn("__load", F.lit(load_id)), f"{lake.quarantine}/fetches", "__load")
+    spark = scan.fetches.sparkSession
+    pages = read_partitions(spark, f"{lake.quarantine}/pages", "__load").filter(F.col("__load") == load_id).count()
+    fetches = read_partitions(spark, f"{lake.quarantine}/fetches", "__load").filter(F.col("__load") == load_id).count()
+    logging.getLogger(__name__).warning("load %s: %d unparseable pages, %d incomplete fetches", load_id, pages, fetches)
+
+
+def quarantine_records(lake: Lake, rejects: DataFrame, load_id: str) -> None:
+    """Keep records whose declared values do not parse, per load."""
+    replace_partitions(rejects.withColumn("__load", F.lit(load_id)), f"{lake.quarantine}/records", "__load")
+
+
 def pull_batch(pages: DataFrame, cursor: str, load_id: str = DEFAULT_LOAD_ID):
     """Today's batch from the page log: typed rows of complete fetches after ``cursor``.
 
@@ -141,8 +160,8 @@ def ingest_pull(
     so a rerun after a stop merges exactly what was landed.
     """
     batch, rejected, bad_pages, scan = pull_batch(pages, cursor, load_id)
-    replace_partitions(rejected.withColumn("__load", F.lit(load_id)), f"{lake.quarantine}/records", "__load")
-    replace_partitions(bad_pages.withColumn("__load", F.lit(load_id)), f"{lake.quarantine}/pages", "__load")
+    quarantine_records(lake, rejected, load_id)
+    report_page_scan(lake, scan, load_id)
     replace_partitions(batch, lake.backup, "_load_id")
     landed = read_partitions(pages.sparkSession, lake.backup, "_load_id").filter(F.col("_load_id") == load_id)
     rows = landed.count()
