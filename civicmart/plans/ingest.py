@@ -7,8 +7,9 @@ point therefore leaves either the previous state or a state a rerun reproduces
 exactly, because the merge is idempotent and the cursor only moves once the
 table is written.
 
-The merge rewrites the table as ``upsert(current, batch)``; its partial
-aggregation keeps the shuffle to one row per key per task.
+Each run writes the table as ``upsert(current, batch)``: only the current rows of
+keys the batch touches, plus the batch, are shuffled and merged; untouched rows
+are carried over map-side and the result is written whole as a new version.
 """
 
 from __future__ import annotations
