@@ -177,6 +177,13 @@ def typed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return typed.rows
 
 
+def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Served records that typing quarantined, with the declared fields that did not parse."""
+    from civicmart.sources.records import type_records
+
+    return type_records(api_page_scan(spark, folder)).rejects
+
+
 def feed_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     """Which fields the served records carry and how often; fails if a required field never occurs."""
     from civicmart.sources.records import assert_required_fields
