@@ -12,6 +12,7 @@ from civicmart.llm import (
     language_id,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     sentencepiece_codec,
     simhash,
 )
@@ -97,3 +98,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(pii.listed_spans(pii.KINDS), 256).alias("base_sha256"),
         pii.listed_spans((*pii.KINDS, pii.TERM)).alias("spans"),
     )
+
+
+def first_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat an earlier passage, and a digest of the others."""
+    kept = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

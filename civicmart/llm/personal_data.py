@@ -135,8 +135,8 @@ def disclosing_terms(found: DataFrame, folder: str, min_contexts: int = MIN_CONT
     """``(id, terms)`` for the documents that hold terms which disclose an identifier.
 
     ``found`` is the result of ``find_identifiers``.  Copies of a context count once.  A term discloses an
-    identifier when it stands near it in at least ``min_contexts`` contexts and these are at least ``min_share`` of
-    all documents that hold the term.  Candidates are written under ``folder`` so that Spark knows their size.
+    identifier when it stands near it in at least ``min_contexts`` contexts, and these are at least ``min_share`` both
+    of its contexts near any identifier and of all documents that hold the term.  Candidates are written under ``folder`` so that Spark knows their size.
     """
     spans = found.select("text", F.explode(_in_order(KINDS)).alias("s"))
     before = F.substring("text", F.greatest(F.col("s.start") - CONTEXT_CHARS, F.lit(0)) + 1, F.least("s.start", F.lit(CONTEXT_CHARS)))
@@ -145,8 +145,10 @@ def disclosing_terms(found: DataFrame, folder: str, min_contexts: int = MIN_CONT
     context = F.concat(F.regexp_replace(before, r"^[\p{L}\p{N}]+", ""), F.lit(" "), F.regexp_replace(after, r"[\p{L}\p{N}]+$", ""))
     near = spans.select(F.xxhash64("s.kind", "s.match").alias("identifier"), context.alias("context"))
     near = near.select("identifier", F.xxhash64("context").alias("place"), F.explode(_terms(F.col("context"))).alias("term")).distinct()
-    pairs = near.groupBy("identifier", "term").count().filter(F.col("count") >= min_contexts)
-    pairs.groupBy("term").agg(F.max("count").alias("contexts")).write.mode("overwrite").parquet(f"{folder}/candidates")
+    pairs = near.groupBy("identifier", "term").count()
+    terms = pairs.groupBy("term").agg(F.max("count").alias("contexts"), F.sum("count").alias("all_contexts"))
+    terms = terms.filter((F.col("contexts") >= min_contexts) & (F.col("contexts") >= min_share * F.col("all_contexts")))
+    terms.select("term", "contexts").write.mode("overwrite").parquet(f"{folder}/candidates")
     candidates = found.sparkSession.read.parquet(f"{folder}/candidates")
     held = found.select("id", F.explode(_terms(F.col("text"))).alias("term")).join(candidates, "term")
     held.write.mode("overwrite").parquet(f"{folder}/held")
