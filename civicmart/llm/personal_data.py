@@ -143,8 +143,10 @@ def disclosing_terms(found: DataFrame, folder: str, min_contexts: int = MIN_CONT
     after = F.substring("text", F.col("s.end") + 1, F.lit(CONTEXT_CHARS))
     # The outermost words may be cut by the context's border.
     context = F.concat(F.regexp_replace(before, r"^[\p{L}\p{N}]+", ""), F.lit(" "), F.regexp_replace(after, r"[\p{L}\p{N}]+$", ""))
-    near = spans.select(F.xxhash64("s.kind", "s.match").alias("identifier"), context.alias("context"))
-    near = near.select("identifier", F.xxhash64("context").alias("place"), F.explode(_terms(F.col("context"))).alias("term")).distinct()
+    near = spans.select(
+        F.xxhash64("s.kind", "s.match").alias("identifier"), F.xxhash64(before, after).alias("place"), context.alias("context")
+    )
+    near = near.select("identifier", "place", F.explode(_terms(F.col("context"))).alias("term")).distinct()
     pairs = near.groupBy("identifier", "term").count()
     terms = pairs.groupBy("term").agg(F.max("count").alias("contexts"), F.sum("count").alias("all_contexts"))
     terms = terms.filter((F.col("contexts") >= min_contexts) & (F.col("contexts") >= min_share * F.col("all_contexts")))
