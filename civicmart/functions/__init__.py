@@ -8,6 +8,7 @@ from civicmart.functions.exact import (
     scaled,
 )
 from civicmart.functions.timecols import (
+    elapsed_micros,
     epoch_text_to_timestamp,
     load_number,
     timestamp_literal,
@@ -21,6 +22,7 @@ __all__ = [
     "ratio_half_up",
     "round_rational",
     "scaled",
+    "elapsed_micros",
     "epoch_text_to_timestamp",
     "load_number",
     "timestamp_literal",

@@ -15,7 +15,16 @@ def timestamp_literal(text: str) -> Column:
 
 def whole_hours(start: Column, end: Column) -> Column:
     """Elapsed whole hours from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("HOUR", start, end)
+    elapsed = end - start  # the interval between zone-free timestamps knows no clock changes
+    return (F.extract(F.lit("DAY"), elapsed) * 24 + F.extract(F.lit("HOUR"), elapsed)).cast("long")
+
+
+def elapsed_micros(start: Column, end: Column) -> Column:
+    """Elapsed microseconds from ``start`` to ``end``."""
+    elapsed = end - start
+    days, hours, minutes, seconds = (F.extract(F.lit(unit), elapsed) for unit in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    whole_minutes = (days.cast("long") * 24 + hours) * 60 + minutes
+    return whole_minutes * 60_000_000 + (seconds * 1_000_000).cast("long")
 
 
 def week_start_sunday(d: Column) -> Column:

@@ -125,7 +125,7 @@ def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     from civicmart.plans import ingest
     from civicmart.sinks.snapshots import read_partitions, replace_partitions
 
-    lake = _lake(spark, "load_summary")
+    lake = _new_lake(spark, "load_summary")
     rows = read_request_loads(spark, folder)
     ingest.write_requests(lake, merge_versions(rows))
     replace_partitions(cur.load_summary(rows), f"{lake.root}/load_summaries", "load_id")
@@ -209,6 +209,14 @@ def _lake(spark: SparkSession, job: str):
     return Lake(job_folder(spark, job))
 
 
+def _new_lake(spark: SparkSession, job: str):
+    """A lake of this run alone, for jobs whose store must hold the given feed's loads and no others."""
+    from civicmart.plans.lake import Lake
+    from civicmart.session import fresh_folder
+
+    return Lake(fresh_folder(spark, job))
+
+
 def merge_upsert(spark: SparkSession, folder: str, split: float = DEFAULT_SPLIT) -> DataFrame:
     """Upsert the loads after ``split`` into the table merged from the loads up to it.
 
@@ -229,7 +237,7 @@ def raw_backup(spark: SparkSession, folder: str) -> DataFrame:
     """Back up every landed load in its own folder and read the whole backup back."""
     from civicmart.plans import ingest
 
-    return ingest.backup_loads(_lake(spark, "raw_backup"), read_request_loads(spark, folder))
+    return ingest.backup_loads(_new_lake(spark, "raw_backup"), read_request_loads(spark, folder))
 
 
 def table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,7 +270,7 @@ def replay_backup(spark: SparkSession, folder: str, upto: float | None = None) -
     """Back up every load, then rebuild the table as of load ``upto`` from the backup."""
     from civicmart.plans import ingest
 
-    lake = _lake(spark, "replay_backup")
+    lake = _new_lake(spark, "replay_backup")
     backup = ingest.backup_loads(lake, read_request_loads(spark, folder))
     return ingest.replay(backup, upto)
 
@@ -380,28 +388,34 @@ def dimension_anomalies(spark: SparkSession, folder: str, as_of: str = ANOMALY_A
 
 
 def check_results(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The whole suite as results-history rows, appended to the history."""
+    """The whole suite as results-history rows, appended to the history and read back from it."""
     from civicmart.plans import suite
 
     results = suite.check_results(_suite(spark, folder, as_of)[2], as_of)
-    suite.append_history(_lake(spark, "check_results"), results, as_of)
-    return results
+    history = suite.append_history(_lake(spark, "check_results"), results, as_of)
+    return history.filter(F.col("detected_at") == F.lit(as_of).cast("timestamp_ntz")).select(*results.columns)
 
 
 def quality_gate(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Outcome counts of the suite and whether today's reports may be published.
 
-    Freshness is graded first; the outcomes are stored, appended to the results
-    history and failing checks' rows are kept before the gate is read from them.
+    Freshness is graded first.  An error stops the build: nothing is written to the
+    requests table then, and the checks look at the models as they would be built.
+    The outcomes are stored, appended to the results history and failing checks'
+    rows are kept before the gate is read from them.
     """
+    from civicmart.operators.checks import load_specs
     from civicmart.plans import suite
     from civicmart.sinks.snapshots import read_current, replace_table
+    from civicmart.sources.tables import read_check_specs
 
     lake = _lake(spark, "quality_gate")
-    models, specs, outcomes = _suite(spark, folder, as_of, job="quality_gate")
-    freshness = [s for s in specs if s.check_type == "freshness"]
-    if freshness:
-        suite.check_outcomes(models, freshness, as_of).collect()
+    if source_freshness(spark, folder, as_of).first()["status"] == "error":
+        models = suite.build_models(merged_requests(spark, folder), as_of)
+    else:
+        models = _checked_models(spark, folder, "quality_gate", as_of)
+    specs = load_specs(read_check_specs(spark, folder))
+    outcomes = suite.check_outcomes(models, specs, as_of)
     replace_table(outcomes, f"{lake.root}/checks/outcomes")
     stored = read_current(spark, f"{lake.root}/checks/outcomes")
     results = suite.check_results(stored, as_of)
@@ -422,7 +436,6 @@ def store_failures(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
     from civicmart.plans import suite
 
     models, specs, outcomes = _suite(spark, folder, as_of)
-    outcomes = outcomes.cache()
     return suite.store_failures(_lake(spark, "store_failures"), models, specs, outcomes, as_of)
 
 
@@ -469,15 +482,19 @@ def build_marts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) ->
 
 
 def export_reports(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Export the thirteen report datasets, one per name; rows written per report.
+    """Write the thirteen report datasets, one per name; rows written per report.
 
-    The export itself is unconditional; the daily run calls it only when the
-    quality gate allows publishing.
+    They replace the previous export together, when the quality gate at ``as_of`` allows it.
+    The reports read marts written once.
     """
-    from civicmart.plans import publish, reports
+    from civicmart.plans import publish, reports, suite
 
     lake, models, history = _two_run_history(spark, folder, "export_reports")
-    return publish.export_reports(lake, reports.all_reports(models, history, as_of))
+    stg = models["stg_requests"]
+    stored = {**models, **publish.materialize_marts(lake, publish.define_marts(stg, as_of))}
+    results = history.filter(F.col("detected_at") == F.lit(as_of).cast("timestamp_ntz"))
+    allowed = suite.quality_gate(results, as_of).first()["publish"]
+    return publish.export_reports(lake, reports.all_reports(stored, history, as_of), allowed)
 
 
 def daily_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -490,3 +507,17 @@ def daily_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> D
     cursor = feed.agg(F.max("updated_date").cast("string")).first()[0]
     specs = load_specs(read_check_specs(spark, folder))
     return run(read_api_pages(spark, folder), merge_versions(feed), specs, _lake(spark, "daily_run"), cursor, as_of)
+
+
+def status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which status each request held, and from when to when."""
+    from civicmart.plans import history
+
+    return history.status_history(read_request_loads(spark, folder))
+
+
+def backlog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Open and overdue requests per borough at each daily run."""
+    from civicmart.plans import history
+
+    return history.backlog_history(read_request_loads(spark, folder))

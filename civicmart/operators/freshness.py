@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.functions import timestamp_literal
+from civicmart.functions import elapsed_micros, timestamp_literal
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -26,7 +26,7 @@ def source_freshness(
     """
     now = timestamp_literal(as_of)
     newest = requests.filter(F.col("unique_key").isNotNull()).agg(F.max(column).alias("max_updated_date"))
-    age_us = F.timestamp_diff("MICROSECOND", F.col("max_updated_date"), now)
+    age_us = elapsed_micros(F.col("max_updated_date"), now)
     status = (
         F.when(F.col("max_updated_date").isNull(), F.lit("error"))
         .when(age_us > F.lit(error_after_hours * MICROS_PER_HOUR), F.lit("error"))
@@ -35,7 +35,7 @@ def source_freshness(
     )
     return newest.select(
         "max_updated_date",
-        F.timestamp_diff("SECOND", F.col("max_updated_date"), now).alias("age_seconds"),
+        (age_us / 1_000_000).cast("long").alias("age_seconds"),
         status.alias("status"),
     )
 

@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmart.functions.joins import BROADCAST_ROW_LIMIT
 from civicmart.functions.timecols import load_number
 
 
@@ -41,20 +40,15 @@ def merge_versions(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert(target: DataFrame, batch: DataFrame, max_broadcast_keys: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge ``batch`` into ``target``, a table that already holds one row per key.
 
-    Target rows whose key is not in the batch are already winners and pass
-    through without a shuffle: the batch's distinct keys, when there are at most
-    ``max_broadcast_keys`` of them, are broadcast and split the target map-side
-    into touched and untouched rows; only touched rows and the batch are merged.
-    A larger key set falls back to merging the union.  Columns missing on either
-    side become NULL.
+    The batch's distinct keys split the target into touched and untouched rows.
+    Untouched rows are already winners; only the others and the batch are merged.
+    Spark joins by the keys' size in bytes: few keys are copied to the target's
+    tasks, many are shuffled.  Columns missing on either side become NULL.
     """
     keys = batch.filter(F.col("unique_key").isNotNull()).select("unique_key").distinct()
-    if keys.limit(max_broadcast_keys + 1).count() > max_broadcast_keys:
-        return merge_versions(target.unionByName(batch, allowMissingColumns=True))
-    keys = F.broadcast(keys)
     touched = target.join(keys, "unique_key", "left_semi")
     untouched = target.join(keys, "unique_key", "left_anti")
     changed = merge_versions(touched.unionByName(batch, allowMissingColumns=True))
@@ -67,9 +61,9 @@ def null_key_rows(rows: DataFrame) -> DataFrame:
 
 
 def winner_ids(rows: DataFrame) -> DataFrame:
-    """``(unique_key, _row_id)`` of each key's winning version."""
+    """``(unique_key, _load_id, _row_id)`` of each key's winning version."""
     return merge_versions(rows.select("unique_key", "updated_date", "_load_id", "_row_id")).select(
-        "unique_key", "_row_id"
+        "unique_key", "_load_id", "_row_id"
     )
 
 

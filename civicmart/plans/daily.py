@@ -61,9 +61,9 @@ def daily_run(
             log.exception("alerting failed; the run goes on")
         gate = suite.quality_gate(results, as_of).first()
         failed, warned, errored = gate["failed"], gate["warned"], gate["errored"]
-        if gate["publish"]:
-            publish.export_reports(lake, reports.all_reports(stored, history, as_of)).collect()
-            published = True
+        published = gate["publish"]
+        if published:
+            publish.export_reports(lake, reports.all_reports(stored, history, as_of), published).collect()
     row = [(as_of, rows_loaded, new_cursor, fresh["status"], failed, warned, errored, published)]
     text_schema = RUN_SCHEMA.replace("timestamp_ntz", "string")
     return spark.createDataFrame(row, text_schema).select(

@@ -22,7 +22,7 @@ from civicmart.operators.lineage import stamp_load
 from civicmart.operators.merge import loads_up_to, merge_versions, null_key_rows, upsert
 from civicmart.plans.lake import Lake
 from civicmart.schema import DEFAULT_LOAD_ID, FIRST_CURSOR, REQUEST_COLUMNS
-from civicmart.sinks.snapshots import read_current, read_partitions, replace_partitions, replace_table
+from civicmart.sinks.snapshots import new_version, read_current, read_partitions, replace_partitions, replace_table
 from civicmart.sources.api_pages import assert_every_range_complete, scan_pages
 from civicmart.sources.records import type_records
 
@@ -50,7 +50,7 @@ def read_backup(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def write_rejects(lake: Lake, rows: DataFrame, load_id: str) -> None:
     """Keep the rows a load could not merge (NULL keys), replacing that load's earlier rejects."""
-    replace_partitions(null_key_rows(rows).withColumn("__load", F.lit(load_id)), lake.rejects, "__load")
+    replace_partitions(null_key_rows(rows).withColumn("__load", F.lit(load_id)), lake.rejects, "__load", [load_id])
 
 
 def log_load(lake: Lake, batch: DataFrame, kind: str, run_id: str, cursor_after: str | None = None) -> None:
@@ -66,6 +66,7 @@ def log_load(lake: Lake, batch: DataFrame, kind: str, run_id: str, cursor_after:
         F.lit(kind).alias("kind"),
         "*",
         after.alias("cursor_after"),
+        F.lit(new_version()).alias("logged"),
     )
     replace_partitions(summary, lake.load_log, "run")
 
@@ -75,15 +76,16 @@ def read_load_log(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def current_cursor(spark: SparkSession, lake: Lake) -> str:
-    """The greatest cursor any logged run reached, or the first cursor before any run.
+    """The cursor after the latest logged run, or the first cursor before any run.
 
-    Backfills log the cursor they started from, so they never move it.
+    Backfills log the cursor they started from, so they never move it; a full refresh
+    resets it to what it loaded.
     """
     try:
         log = read_load_log(spark, lake)
     except FileNotFoundError:
         return FIRST_CURSOR
-    row = log.agg(F.max("cursor_after").cast("string")).first()
+    row = log.agg(F.max_by("cursor_after", "logged").cast("string")).first()
     return FIRST_CURSOR if row is None or row[0] is None else row[0]
 
 
@@ -119,9 +121,9 @@ def report_page_scan(lake: Lake, scan, load_id: str) -> None:
     an earlier report of the same load, and logs how many there were."""
     import logging
 
-    replace_partitions(scan.bad_pages.withColumn("__load", F.lit(load_id)), f"{lake.quarantine}/pages", "__load")
+    replace_partitions(scan.bad_pages.withColumn("__load", F.lit(load_id)), f"{lake.quarantine}/pages", "__load", [load_id])
     incomplete = scan.fetches.filter(~F.col("complete")).drop("key_range")
-    replace_partitions(incomplete.withColumn("__load", F.lit(load_id)), f"{lake.quarantine}/fetches", "__load")
+    replace_partitions(incomplete.withColumn("__load", F.lit(load_id)), f"{lake.quarantine}/fetches", "__load", [load_id])
     spark = scan.fetches.sparkSession
     pages = read_partitions(spark, f"{lake.quarantine}/pages", "__load").filter(F.col("__load") == load_id).count()
     fetches = read_partitions(spark, f"{lake.quarantine}/fetches", "__load").filter(F.col("__load") == load_id).count()
@@ -130,7 +132,7 @@ def report_page_scan(lake: Lake, scan, load_id: str) -> None:
 
 def quarantine_records(lake: Lake, rejects: DataFrame, load_id: str) -> None:
     """Keep records whose declared values do not parse, per load."""
-    replace_partitions(rejects.withColumn("__load", F.lit(load_id)), f"{lake.quarantine}/records", "__load")
+    replace_partitions(rejects.withColumn("__load", F.lit(load_id)), f"{lake.quarantine}/records", "__load", [load_id])
 
 
 def pull_batch(pages: DataFrame, cursor: str, load_id: str = DEFAULT_LOAD_ID):
@@ -163,7 +165,7 @@ def ingest_pull(
     batch, rejected, bad_pages, scan = pull_batch(pages, cursor, load_id)
     quarantine_records(lake, rejected, load_id)
     report_page_scan(lake, scan, load_id)
-    replace_partitions(batch, lake.backup, "_load_id")
+    replace_partitions(batch, lake.backup, "_load_id", [load_id])
     landed = read_partitions(pages.sparkSession, lake.backup, "_load_id").filter(F.col("_load_id") == load_id)
     rows = landed.count()
     scan.meta.unpersist()
@@ -185,5 +187,5 @@ def land_api_pages(spark: SparkSession, lake: Lake, load_id: str, options: dict[
     spark.dataSource.register(FeedApiDataSource)
     pages = spark.read.format(FeedApiDataSource.name()).options(**options).load()
     store = f"{lake.root}/api_pages"
-    replace_partitions(pages.withColumn("load", F.lit(load_id)), store, "load")
+    replace_partitions(pages.withColumn("load", F.lit(load_id)), store, "load", [load_id])
     return read_partitions(spark, store, "load").filter(F.col("load") == load_id).drop("load")

@@ -41,8 +41,9 @@ class Lake:
     def failures(self, test_name: str) -> str:
         return f"{self.root}/checks/failures/{test_name}"
 
-    def export(self, report: str) -> str:
-        return f"{self.root}/exports/{report}"
+    @property
+    def exports(self) -> str:
+        return f"{self.root}/exports"
 
     @property
     def stream_checkpoint(self) -> str:

@@ -10,14 +10,16 @@ run's files in force.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.functions.concurrency import run_all
 from civicmart.plans import marts as mart_defs
 from civicmart.plans.lake import Lake
 from civicmart.schema import DEFAULT_AS_OF, MART_NAMES
-from civicmart.sinks.snapshots import read_current, replace_table
+from civicmart.sinks.snapshots import current_version, publish_together, read_current, replace_table
 
 # (partition column, clustering columns) per mart; None means written whole.
 MART_LAYOUT: dict[str, tuple[str | None, list[str]]] = {
@@ -71,21 +73,30 @@ def build_summary(stored: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def export_reports(lake: Lake, reports: dict[str, DataFrame]) -> DataFrame:
-    """Write each report dataset under its own name; one row per report with rows read back."""
+def export_reports(lake: Lake, reports: dict[str, DataFrame], allowed: bool) -> DataFrame:
+    """Write each report dataset under its own name; one row per report with the rows read back.
+
+    The datasets replace the previous export together, and only when ``allowed``; a blocked run
+    leaves the previous export in force.
+    """
     spark = next(iter(reports.values())).sparkSession
-    run_all({name: (lambda df=df, name=name: replace_table(df.coalesce(1), lake.export(name))) for name, df in reports.items()})
-    parts = []
-    for name in reports:
-        parts.append(
-            read_current(spark, lake.export(name))
-            .agg(F.count(F.lit(1)).alias("rows_written"))
-            .select(F.lit(name).alias("report"), "rows_written")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    folder = publish_together(reports, lake.exports, allowed)
+    counts = [
+        spark.read.schema(df.schema)
+        .parquet(f"{folder}/{name}")
+        .agg(F.count(F.lit(1)).alias("rows_written"))
+        .select(F.lit(name).alias("report"), "rows_written")
+        for name, df in reports.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def read_export(spark: SparkSession, lake: Lake, report: str) -> DataFrame:
+    """A dataset of the export in force."""
+    found = current_version(spark, lake.exports)
+    if found is None:
+        raise FileNotFoundError(f"nothing exported to {lake.exports}")
+    return spark.read.parquet(f"{lake.exports}/version={found[0]}/{report}")
 
 
 def read_current_table(spark, path: str) -> DataFrame:

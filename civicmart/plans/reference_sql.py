@@ -18,6 +18,7 @@ from civicmart.operators.cursor import (
 from civicmart.operators.anomalies import DIMENSION_SCORES_SQL, VOLUME_SCORES_SQL
 from civicmart.operators.freshness import SOURCE_FRESHNESS_SQL
 from civicmart.operators.merge import MERGED_REQUESTS_SQL, NULL_KEY_ROWS_SQL
+from civicmart.plans.history import BACKLOG_HISTORY_SQL, STATUS_HISTORY_SQL
 from civicmart.plans.marts import COMPLAINTS_DAILY_SQL, FEED_HEALTH_SQL, OPEN_REQUESTS_SQL, RESOLUTION_TIME_SQL
 from civicmart.plans.reports import REPORT_SOURCES, REPORTS_SQL
 from civicmart.plans.staging import staged_sql
@@ -115,6 +116,9 @@ def all_query_sql() -> dict[str, str]:
         "updated_date > TIMESTAMP '2025-01-01 00:00:00' OR "
         "(updated_date > TIMESTAMP '2024-12-22 00:00:00' AND updated_date <= TIMESTAMP '2025-01-01 00:00:00')"
     )
+    landed = staged_sql("SELECT * FROM request_loads")
+    out["status_history"] = STATUS_HISTORY_SQL.format(rows=landed)
+    out["backlog_history"] = BACKLOG_HISTORY_SQL.format(rows=landed)
     out["source_freshness"] = SOURCE_FRESHNESS_SQL.format(as_of=DEFAULT_AS_OF)
     out["materialize_marts"] = models["complaints_daily"]
     out["fetch_summary"] = FETCH_SUMMARY_SQL

@@ -8,7 +8,6 @@ gate, alerts and stored failures all derive from those outcomes.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from civicmart.plans import marts
 from civicmart.plans.lake import Lake
 from civicmart.plans.staging import stage_requests
 from civicmart.schema import DEFAULT_AS_OF
-from civicmart.sinks.snapshots import read_current, read_partitions, replace_partitions, replace_table
+from civicmart.sinks.snapshots import read_current, read_partitions, replace_partitions, replace_table, table_names
 
 HISTORY_COLUMNS = ["test_name", "status", "failures", "model", "detected_at"]
 
@@ -29,13 +28,8 @@ HISTORY_COLUMNS = ["test_name", "status", "failures", "model", "detected_at"]
 ANOMALY_DATE_COLUMNS = {"stg_requests": "created_at", "complaints_daily": "complaint_date"}
 
 
-def build_models(requests: DataFrame, as_of: str = DEFAULT_AS_OF, persist: bool = False) -> dict[str, DataFrame]:
-    """The six checked relations, keyed by the model names the suite uses.
-
-    With ``persist`` the marts are kept in executor memory (spilling to disk) so
-    checks that read a mart several times build it once; a lost block is rebuilt
-    from the requests table, whose lineage is a file scan.
-    """
+def build_models(requests: DataFrame, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The six checked relations, keyed by the model names the suite uses."""
     stg = stage_requests(requests)
     built = {
         "complaints_daily": marts.complaints_daily(stg),
@@ -43,8 +37,6 @@ def build_models(requests: DataFrame, as_of: str = DEFAULT_AS_OF, persist: bool
         "open_requests": marts.open_requests(stg, as_of),
         "pipeline_health": marts.feed_health(stg),
     }
-    if persist:
-        built = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in built.items()}
     return {"requests": requests, "stg_requests": stg, **built}
 
 
@@ -98,7 +90,7 @@ def misconfigured(spec: CheckSpec, columns: dict[str, list[str]]) -> str | None:
             return f"no column {spec.column_name!r} in {spec.model}"
     if spec.check_type == "accepted_values" and spec.accepted_values is None:
         return "no accepted values listed"
-    if spec.check_type == "volume_anomalies" and spec.model not in ANOMALY_DATE_COLUMNS:
+    if spec.check_type in ("volume_anomalies", "dimension_anomalies") and spec.model not in ANOMALY_DATE_COLUMNS:
         return f"no date column known for {spec.model}"
     return None
 
@@ -221,6 +213,10 @@ def store_failures(
             for s in to_store
         }
     )
+    stored = {s.test_name for s in to_store}
+    for name in table_names(spark, lake.failures("")):  # checks that pass now keep no rows of an earlier run
+        if name not in stored:
+            replace_table(read_current(spark, lake.failures(name)).limit(0), lake.failures(name))
     counts = [
         read_current(spark, lake.failures(s.test_name))
         .agg(F.count(F.lit(1)).alias("stored_rows"))

@@ -12,8 +12,8 @@ committed version.  So:
 ``replace_table`` versions the whole table (marts, the requests table, exports).
 ``replace_partitions`` versions each value of a key column independently (one
 folder per load in the raw backup, one per run in the check history): writing a
-load replaces that load only.  Reads of a keyed store are a semi-join against the
-latest commit per key, which Spark turns into partition pruning.
+load replaces that load only.  Readers open only the folders that the latest commit
+of each key names.
 
 Commit files are metadata written and listed through the Hadoop file system of
 the session (the same one Spark writes the data with), so they cost no Spark job.
@@ -29,16 +29,19 @@ import json
 import re
 import time
 import uuid
-from urllib.parse import unquote
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicmart.functions.concurrency import run_all
 
 _COMMIT_NAME = re.compile(r"^\d{20}-[0-9a-f]{8}\.json$")
 _MANIFEST_NAME = re.compile(r"^manifest-(\d{20}-[0-9a-f]{8})\.json$")
 MANIFEST_EVERY = 16
+# Characters that Spark writes as %XX in folder names.
+_ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 def new_version() -> str:
@@ -88,8 +91,10 @@ class _Fs:
         return [s.getPath().getName() for s in self.fs.listStatus(p)]
 
 
-def _commit(spark: SparkSession, path: str, version: str, schema: T.StructType, parts: list[str] | None) -> None:
-    body = json.dumps({"version": version, "schema": schema.jsonValue(), "parts": parts})
+def _commit(
+    spark: SparkSession, path: str, version: str, schema: T.StructType, parts: Sequence[str] = (), emptied: Sequence[str] = ()
+) -> None:
+    body = json.dumps({"version": version, "schema": schema.jsonValue(), "parts": list(parts), "emptied": list(emptied)})
     _Fs(spark, path).write_text(f"{path}/_commits/{version}.json", body)
 
 
@@ -119,7 +124,7 @@ def replace_table(
         out.write.partitionBy(partition_by).mode("errorifexists").parquet(target)
     else:
         df.write.mode("errorifexists").parquet(target)
-    _commit(df.sparkSession, path, version, df.schema, None)
+    _commit(df.sparkSession, path, version, df.schema)
     return target
 
 
@@ -142,48 +147,68 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
-def replace_partitions(df: DataFrame, path: str, key: str) -> str:
+def publish_together(tables: dict[str, DataFrame], path: str, allowed: bool = True) -> str:
+    """Write several tables to one new version of ``path``; return its folder.
+
+    With ``allowed`` one commit puts all of them in force at once; without it the
+    previous version stays in force and the new one is only kept apart.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    version = new_version()
+    folder = f"{path}/version={version}"
+    run_all({name: (lambda df=df, name=name: df.write.parquet(f"{folder}/{name}")) for name, df in tables.items()})
+    if allowed:
+        _commit(spark, path, version, T.StructType())
+    return folder
+
+
+def table_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables written under ``folder``."""
+    return sorted(_Fs(spark, folder).list_names(folder.rstrip("/")))
+
+
+def _folder_name(key: str, value: str) -> str:
+    """The folder Spark writes the rows of a key value to."""
+    return f"{key}=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value)
+
+
+def replace_partitions(df: DataFrame, path: str, key: str, owned: Sequence[str] = ()) -> str:
     """Write the rows of every ``key`` value in ``df`` as that value's new version.
 
-    Values not in ``df`` keep their current version.  ``key`` must be a string
-    column.  The values written are read from the folder listing, not the data.
+    ``owned`` lists values that this write replaces even when ``df`` has no row of them; they are
+    empty from then on.  Other values not in ``df`` keep their current version.  ``key`` must be a
+    string column.  The values written are read from this write's own folder, not the data.
     """
     spark = df.sparkSession
     version = new_version()
-    data = f"{path}/data"
-    df.withColumn("_version", F.lit(version)).write.partitionBy(key, "_version").mode("append").parquet(data)
-    fs = _Fs(spark, path)
-    parts = []
-    for name in fs.list_names(data):
-        if not name.startswith(f"{key}="):
-            continue
-        if fs.fs.exists(fs.path(f"{data}/{name}/_version={version}")):
-            raw = unquote(name[len(key) + 1 :])
-            parts.append(None if raw == "__HIVE_DEFAULT_PARTITION__" else raw)
-    _commit(spark, path, version, df.schema, parts)
+    target = f"{path}/data/_version={version}"
+    df.write.partitionBy(key).mode("errorifexists").parquet(target)
+    written = [name for name in _Fs(spark, path).list_names(target) if name.startswith(f"{key}=")]
+    emptied = [name for name in (_folder_name(key, value) for value in owned) if name not in written]
+    _commit(spark, path, version, df.schema, written, emptied)
     _maybe_write_manifest(spark, path)
     return version
 
 
-def _latest_parts(spark: SparkSession, path: str) -> tuple[dict[str | None, str], dict | None, list[str]]:
-    """(latest version per key, last schema json, commit names after the newest manifest)."""
+def _latest_parts(spark: SparkSession, path: str) -> tuple[dict[str, str], dict | None, list[str]]:
+    """(latest version per key folder, last schema json, commit names after the newest manifest)."""
     fs = _Fs(spark, path)
     names = fs.list_names(f"{path}/_commits")
     manifests = sorted(n for n in names if _MANIFEST_NAME.match(n))
-    latest: dict[str | None, str] = {}
+    latest: dict[str, str] = {}
     schema = None
     since = ""
     if manifests:
         meta = json.loads(fs.read_text(f"{path}/_commits/{manifests[-1]}"))
-        latest = {None if k == "\u0000" else k: v for k, v in meta["latest"].items()}
-        schema = meta["schema"]
+        latest, schema = meta["latest"], meta["schema"]
         since = _MANIFEST_NAME.match(manifests[-1]).group(1)
     pending = sorted(n for n in names if _COMMIT_NAME.match(n) and n[:-5] > since)
     for name in pending:
         meta = json.loads(fs.read_text(f"{path}/_commits/{name}"))
         schema = meta["schema"]
-        for part in meta["parts"] or []:
-            latest[part] = meta["version"]
+        latest |= dict.fromkeys(meta["parts"], meta["version"])
+        for part in meta["emptied"]:
+            latest.pop(part, None)
     return latest, schema, pending
 
 
@@ -191,10 +216,9 @@ def _maybe_write_manifest(spark: SparkSession, path: str) -> None:
     latest, schema, pending = _latest_parts(spark, path)
     if len(pending) < MANIFEST_EVERY:
         return
-    body = json.dumps(
-        {"latest": {"\u0000" if k is None else k: v for k, v in latest.items()}, "schema": schema}
+    _Fs(spark, path).write_text(
+        f"{path}/_commits/manifest-{pending[-1][:-5]}.json", json.dumps({"latest": latest, "schema": schema})
     )
-    _Fs(spark, path).write_text(f"{path}/_commits/manifest-{pending[-1][:-5]}.json", body)
 
 
 def read_partitions(spark: SparkSession, path: str, key: str) -> DataFrame:
@@ -203,13 +227,8 @@ def read_partitions(spark: SparkSession, path: str, key: str) -> DataFrame:
     if schema_json is None:
         raise FileNotFoundError(f"no committed partitions at {path}")
     schema = T.StructType.fromJson(schema_json)
-    read_schema = T.StructType(
-        [f for f in schema.fields if f.name != key]
-        + [T.StructField(key, T.StringType()), T.StructField("_version", T.StringType())]
-    )
-    data = spark.read.schema(read_schema).parquet(f"{path}/data")
     if not latest:
-        return data.limit(0).select(*schema.fieldNames())
-    current = spark.createDataFrame(list(latest.items()), "part string, version string")
-    cond = data[key].eqNullSafe(current["part"]) & (data["_version"] == current["version"])
-    return data.join(F.broadcast(current), cond, "left_semi").select(*schema.fieldNames())
+        return spark.createDataFrame([], schema)
+    read_schema = T.StructType([f for f in schema.fields if f.name != key] + [T.StructField(key, T.StringType())])
+    folders = [f"{path}/data/_version={version}/{part}" for part, version in sorted(latest.items())]
+    return spark.read.schema(read_schema).option("basePath", f"{path}/data").parquet(*folders).select(*schema.fieldNames())

@@ -23,7 +23,7 @@ from civicmart.sinks.snapshots import current_version, replace_partitions
 def _apply_batch(lake: Lake):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        replace_partitions(null_key_rows(batch).withColumn("batch", F.lit(str(batch_id))), lake.rejects, "batch")
+        replace_partitions(null_key_rows(batch).withColumn("batch", F.lit(str(batch_id))), lake.rejects, "batch", [str(batch_id)])
         if current_version(spark, lake.requests) is None:
             merged = merge_versions(batch)
         else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -47,15 +48,13 @@ def test_rewriting_one_load_leaves_the_others(spark, odd):
     again = read_partitions(spark, lake.backup, "_load_id")
     assert again.filter(F.col("_load_id") == one).count() == 1
     assert again.filter(F.col("_load_id") != one).count() == rows.filter(F.col("_load_id") != one).count()
-    assert len([n for n in os.listdir(lake.backup + "/data") if n.startswith("_load_id=")]) == rows.select(
-        "_load_id"
-    ).distinct().count()
+    assert len(glob.glob(lake.backup + "/data/_version=*/_load_id=*")) == rows.select("_load_id").distinct().count() + 1
 
 
 def test_export_reads_back_what_was_written(spark):
     lake = Lake(tempfile.mkdtemp(prefix="lake-"))
     a = spark.createDataFrame([(1,), (2,)], "x int")
-    out = {r["report"]: r["rows_written"] for r in publish.export_reports(lake, {"a": a, "b": a.limit(1)}).collect()}
+    out = {r["report"]: r["rows_written"] for r in publish.export_reports(lake, {"a": a, "b": a.limit(1)}, True).collect()}
     assert out == {"a": 2, "b": 1}
 
 
