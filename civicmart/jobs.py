@@ -222,15 +222,44 @@ def merge_upsert(spark: SparkSession, folder: str, split: float = DEFAULT_SPLIT)
 
     Writes the merged table and the NULL-key rejects; returns the table read back.
     """
-    from civicmart.operators.merge import loads_after, loads_up_to, upsert
+    from civicmart.operators.merge import loads_after, loads_up_to
     from civicmart.plans import ingest
 
     lake = _lake(spark, "merge_upsert")
     rows = read_request_loads(spark, folder)
-    target = ingest.write_requests(lake, merge_versions(loads_up_to(rows, split)))
-    batch = loads_after(rows, split)
+    ingest.write_requests(lake, merge_versions(loads_up_to(rows, split)))
     ingest.write_rejects(lake, rows, "all")
-    return ingest.write_requests(lake, upsert(target, batch))
+    return ingest.add_batch(lake, loads_after(rows, split))
+
+
+def merge_on_read_requests(spark: SparkSession, folder: str, split: float = DEFAULT_SPLIT) -> DataFrame:
+    """The table merged from the loads up to ``split``, with each later load added as a batch of its own."""
+    from civicmart.functions import load_number
+    from civicmart.operators.merge import loads_after, loads_up_to
+    from civicmart.plans import ingest
+
+    lake = _lake(spark, "merge_on_read_requests")
+    rows = read_request_loads(spark, folder)
+    ingest.write_rejects(lake, rows, "all")
+    ingest.write_requests(lake, merge_versions(loads_up_to(rows, split)))
+    later = loads_after(rows, split).select("_load_id").distinct().orderBy(load_number(F.col("_load_id")), "_load_id")
+    for load in later.collect():
+        ingest.add_batch(lake, rows.filter(F.col("_load_id") == load["_load_id"]))
+    return ingest.read_requests(spark, lake)
+
+
+def load_log_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The kind, rows and cursor of each landed load, logged once the table of all loads is written."""
+    from civicmart.operators import cursor as cur
+    from civicmart.plans import ingest
+    from civicmart.schema import FIRST_CURSOR
+    from civicmart.sinks.snapshots import read_partitions, replace_partitions
+
+    lake = _new_lake(spark, "load_log_history")
+    rows = read_request_loads(spark, folder)
+    ingest.write_requests(lake, merge_versions(rows))
+    replace_partitions(cur.load_log_history(rows, FIRST_CURSOR), lake.load_log, "load_id")
+    return read_partitions(spark, lake.load_log, "load_id")
 
 
 def raw_backup(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,9 @@ point therefore leaves either the previous state or a state a rerun reproduces
 exactly, because the merge is idempotent and the cursor only moves once the
 table is written.
 
-Each run writes the table as ``upsert(current, batch)``: only the current rows of
-keys the batch touches, plus the batch, are shuffled and merged; untouched rows
-are carried over map-side and the result is written whole as a new version.
+The table is a base snapshot and the batches added since.  A run writes its batch
+only.  Readers merge the batches in: only the base rows of keys that a batch touches
+are shuffled.  Now and then the merged table is written as a new base.
 """
 
 from __future__ import annotations
@@ -22,10 +22,13 @@ from civicmart.operators.lineage import stamp_load
 from civicmart.operators.merge import loads_up_to, merge_versions, null_key_rows, upsert
 from civicmart.plans.lake import Lake
 from civicmart.schema import DEFAULT_LOAD_ID, FIRST_CURSOR, REQUEST_COLUMNS
-from civicmart.sinks.snapshots import new_version, read_current, read_partitions, replace_partitions, replace_table
+from civicmart.sinks.snapshots import append_batch, new_version, read_layers, read_partitions, replace_partitions, replace_table
 from civicmart.sources.api_pages import assert_every_range_complete, scan_pages
 from civicmart.sources.records import type_records
 
+# Batches merged at each read before they are written into a new base: a week of daily loads.
+COMPACT_EVERY = 7
+
 
 def write_requests(lake: Lake, requests: DataFrame) -> DataFrame:
     """Publish ``requests`` as the current table and return it as read back from files."""
@@ -34,7 +37,20 @@ def write_requests(lake: Lake, requests: DataFrame) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_current(spark, lake.requests)
+    """The current table: its base with the batches added since merged in."""
+    base, batches = read_layers(spark, lake.requests)
+    return base if batches is None else upsert(base, batches).select(*REQUEST_COLUMNS)
+
+
+def add_batch(lake: Lake, batch: DataFrame) -> DataFrame:
+    """Upsert ``batch`` into the current table by writing its rows only, and return the table.
+
+    Every ``COMPACT_EVERY`` batches the merged table becomes the new base.  NULL keys are left out.
+    """
+    spark = batch.sparkSession
+    if append_batch(batch.filter("unique_key is not null"), lake.requests) >= COMPACT_EVERY:
+        return write_requests(lake, read_requests(spark, lake))
+    return read_requests(spark, lake)
 
 
 def backup_loads(lake: Lake, rows: DataFrame) -> DataFrame:
@@ -106,7 +122,7 @@ def backfill(feed: DataFrame, lake: Lake, start: str, end: str, run_id: str = DE
     spark = feed.sparkSession
     before = current_cursor(spark, lake)
     batch = cur.range_batch(feed, start, end)
-    table = write_requests(lake, upsert(read_requests(spark, lake), batch))
+    table = add_batch(lake, batch)
     log_load(lake, batch, "backfill", run_id, before)
     return table
 
@@ -151,15 +167,16 @@ def pull_batch(pages: DataFrame, cursor: str, load_id: str = DEFAULT_LOAD_ID):
 
 def ingest_pull(
     pages: DataFrame,
-    target: DataFrame,
+    target: DataFrame | None,
     lake: Lake,
     cursor: str,
     load_id: str = DEFAULT_LOAD_ID,
 ) -> tuple[DataFrame, int]:
     """Run today's incremental load into ``lake``; returns (requests table, batch rows).
 
-    Order: quarantine, backup of the batch, the merged table, then the load-log
-    row that moves the cursor.  The merge reads the batch back from its backup,
+    ``target`` replaces the stored table first; None goes on from the stored one.
+    Order: quarantine, backup of the batch, the table, then the load-log
+    row that moves the cursor.  The batch is read back from its backup,
     so a rerun after a stop merges exactly what was landed.
     """
     batch, rejected, bad_pages, scan = pull_batch(pages, cursor, load_id)
@@ -170,7 +187,9 @@ def ingest_pull(
     rows = landed.count()
     scan.meta.unpersist()
     write_rejects(lake, landed, load_id)
-    table = write_requests(lake, upsert(target, landed))
+    if target is not None:
+        write_requests(lake, target)
+    table = add_batch(lake, landed)
     if rows:
         log_load(lake, landed, "incremental", load_id)
     return table, rows

@@ -12,6 +12,7 @@ import datetime as dt
 from civicmart.operators.cursor import (
     INCREMENTAL_BATCH_SQL,
     LATE_VERSIONS_SQL,
+    LOAD_LOG_HISTORY_SQL,
     LOAD_SUMMARY_SQL,
     NEXT_CURSOR_SQL,
 )
@@ -25,7 +26,7 @@ from civicmart.plans.staging import staged_sql
 from civicmart.sources.api_pages import API_PAGE_SCAN_SQL, FETCH_SUMMARY_SQL, SERVED_RECORDS_SQL
 from civicmart.sources.records import feed_schema_check_sql, typed_records_sql
 from civicmart.operators.lineage import stamped_sql
-from civicmart.schema import ANOMALY_AS_OF, DEFAULT_AS_OF, DEFAULT_CURSOR, DEFAULT_LOAD_ID, REQUEST_COLUMNS
+from civicmart.schema import ANOMALY_AS_OF, DEFAULT_AS_OF, DEFAULT_CURSOR, DEFAULT_LOAD_ID, FIRST_CURSOR, REQUEST_COLUMNS
 
 
 def model_sql(as_of: str = DEFAULT_AS_OF) -> dict[str, str]:
@@ -65,7 +66,9 @@ def query_sql(as_of: str = DEFAULT_AS_OF) -> dict[str, str]:
         "merge_upsert": MERGED_REQUESTS_SQL,
         "incremental_batch": INCREMENTAL_BATCH_SQL.format(cursor=DEFAULT_CURSOR),
         "next_cursor": NEXT_CURSOR_SQL.format(cursor=DEFAULT_CURSOR),
+        "merge_on_read_requests": MERGED_REQUESTS_SQL,
         "load_summary": LOAD_SUMMARY_SQL,
+        "load_log_history": LOAD_LOG_HISTORY_SQL.format(cursor=FIRST_CURSOR),
         "late_versions": LATE_VERSIONS_SQL,
     }
     out.update(report_sql(as_of))

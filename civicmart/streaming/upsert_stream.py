@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmart.operators.merge import merge_versions, null_key_rows, upsert
+from civicmart.operators.merge import merge_versions, null_key_rows
 from civicmart.plans import ingest
 from civicmart.plans.lake import Lake
 from civicmart.schema import REQUESTS_SCHEMA
@@ -25,10 +25,9 @@ def _apply_batch(lake: Lake):
         spark = batch.sparkSession
         replace_partitions(null_key_rows(batch).withColumn("batch", F.lit(str(batch_id))), lake.rejects, "batch", [str(batch_id)])
         if current_version(spark, lake.requests) is None:
-            merged = merge_versions(batch)
+            ingest.write_requests(lake, merge_versions(batch))
         else:
-            merged = upsert(ingest.read_requests(spark, lake), batch)
-        ingest.write_requests(lake, merged)
+            ingest.add_batch(lake, batch)
 
     return apply
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from civicmart.functions import elapsed_micros, timestamp_literal, whole_hours
 from civicmart.operators.checks import CheckSpec
+from civicmart.operators.cursor import load_log_history
 from civicmart.operators.lineage import stamp_load
+from civicmart.operators.merge import merge_versions
 from civicmart.plans import ingest, publish, suite
 from civicmart.plans.lake import Lake
-from civicmart.sinks.snapshots import read_current, read_partitions, replace_partitions
+from civicmart.sinks.snapshots import read_current, read_layers, read_partitions, replace_partitions
 from civicmart.sources.records import type_records
 from tests.helpers import request_rows
 
@@ -43,6 +45,33 @@ def test_full_refresh_resets_the_cursor(spark, lake):
     assert ingest.current_cursor(spark, lake) == "2025-01-02 11:00:00"
 
 
+def test_added_batches_equal_a_full_merge_before_and_after_compaction(spark, lake):
+    def load(number, *keys):
+        return request_rows(
+            spark, [{"unique_key": k, "updated_date": f"2025-01-{d:02d} 00:00:00", "_load_id": str(number), "_row_id": f"{number}{k}"} for k, d in keys]
+        )
+
+    landed = load(0, ("a", 5), ("b", 5), ("c", 5))
+    ingest.write_requests(lake, merge_versions(landed))
+    for number in range(1, ingest.COMPACT_EVERY + 2):
+        batch = load(number, ("a", 5 + number), ("b", 5 - number % 5), (f"new{number}", 1), (None, 9))
+        landed = landed.unionByName(batch)
+        for _ in range(2 if number == 1 else 1):  # adding a batch again changes nothing
+            table = ingest.add_batch(lake, batch)
+        written = read_layers(spark, lake.requests)[1]
+        assert written is None or written.filter(F.col("_load_id") == "0").count() == 0  # only batch rows are written
+        assert sorted(map(tuple, table.collect())) == sorted(map(tuple, merge_versions(landed).collect()))
+
+
+def test_log_of_loads_that_follow_each_other(spark):
+    times = {"9": "02 10", "10": "02 11", "11": "02 11", "12": "02 12"}
+    rows = [{"unique_key": None, "updated_date": f"2025-01-{t}:00:00", "_load_id": k, "_row_id": k} for k, t in times.items()]
+    log = load_log_history(request_rows(spark, rows), "2025-01-01 00:00:00").collect()
+    assert [(r["load_id"], r["kind"], r["cursor_after"].hour) for r in log] == [
+        ("9", "incremental", 10), ("10", "incremental", 11), ("11", "backfill", 11), ("12", "incremental", 12)
+    ]
+
+
 def test_failures_of_a_check_that_passes_now_are_gone(spark, lake):
     spec = CheckSpec(1, "has_key", "requests", "unique_key", "not_null", None, None, None, None, None, None, None, None, "fail")
     for key, stored in ((None, 1), ("a", 0)):
