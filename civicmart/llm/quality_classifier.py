@@ -17,15 +17,17 @@ from itertools import chain, pairwise
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from civicmart.llm.quality_rules import TextFacts
 from civicmart.llm.text import per_text
 
 BAD, GOOD, ABSTAIN = 1, 0, 2
 Labeller = Callable[[TextFacts], int]
-# Documents that the linear scorer is fitted on.
+# Expected numbers of documents that each linear scorer is fitted on, and that are judged to find them.
 TRAINING_DOCUMENTS = 4000
+CANDIDATE_DOCUMENTS = 40_000
 HASH_BITS = 18
 REMEMBERED_WORDS = 300_000
 # Capital letters become A, digits 0, other letters and non-ASCII characters a; punctuation stays.
@@ -127,8 +129,12 @@ class LinearScorer:
         return float(1 / (1 + np.exp(-np.clip(self.weights[indices].sum() + self.bias, -50, 50))))
 
 
-def fit_scorer(rows: Sequence[np.ndarray], labels: Sequence[float], steps: int = 200, decay: float = 1e-4) -> LinearScorer:
-    """Logistic regression on soft labels by AdaGrad over all rows; without rows every score is one half."""
+def fit_scorer(rows: Sequence[np.ndarray], labels: Sequence[float], steps: int = 200, penalty: float = 1e-3) -> LinearScorer:
+    """Logistic regression on soft labels by AdaGrad over all rows; without rows every score is one half.
+
+    The penalty on absolute weights leaves features at zero that only a few documents have, so that
+    the scorer learns what bad documents share instead of remembering each by its rare words.
+    """
     weights, bias = np.zeros(1 << HASH_BITS), 0.0
     if not len(rows):
         return LinearScorer(weights, bias)
@@ -140,29 +146,68 @@ def fit_scorer(rows: Sequence[np.ndarray], labels: Sequence[float], steps: int =
     for _ in range(steps):
         margin = np.bincount(owner, weights[columns], len(rows)) + bias
         error = (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - target) / len(rows)
-        slope = np.bincount(columns, error[owner], len(weights)) + decay * weights
+        slope = np.bincount(columns, error[owner], len(weights))
         squares += slope**2
         bias_square += error.sum() ** 2
-        weights -= 0.1 * slope / np.sqrt(squares)
+        rate = 0.1 / np.sqrt(squares)
+        weights -= rate * slope
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * penalty, 0)
         bias -= 0.1 * error.sum() / np.sqrt(bias_square)
     return LinearScorer(weights, float(bias))
 
 
+def _training_rows(
+    docs: DataFrame, labellers: Mapping[str, Sequence[Labeller]], patterns: Mapping[str, Mapping[str, int]],
+    estimates: Mapping[str, Mapping[str, float]], rows: int, candidates: int, text_col: str,
+) -> list[Row]:
+    """Distinct feature lists, with the estimated label in each aspect that the document was drawn for.
+
+    About ``candidates`` documents are judged, drawn by a hash of the text; of those, about half of
+    ``rows`` are kept from the bad and from the good ones of each aspect, or all where there are fewer.
+    """
+    judged = min(1.0, candidates / max(1, sum(next(iter(patterns.values())).values())))
+    shares = {}
+    for name, counts in patterns.items():
+        for bad in (False, True):
+            size = judged * sum(count for pattern, count in counts.items() if (estimates[name][pattern] > 0.5) == bad)
+            shares[name, bad] = min(1.0, rows / 2 / max(size, 1))
+
+    def setup() -> Callable[[str | None], tuple]:
+        features = _features()
+
+        def draw(text: str | None) -> tuple:
+            facts = TextFacts(text)
+            place = xxhash.xxh32_intdigest(facts.encoded, seed=1) / 2**32
+            labels = [estimates[name]["".join(str(labeller(facts)) for labeller in group)] for name, group in labellers.items()]
+            drawn = [label if place < shares[name, label > 0.5] else None for name, label in zip(labellers, labels)]
+            return (features.of(text) if any(label is not None for label in drawn) else None, *drawn)
+
+        return draw
+
+    schema = ", ".join(["features array<int>", *(f"{name} double" for name in labellers)])
+    chosen = docs.filter(F.pmod(F.xxhash64(text_col), F.lit(1_000_003)) < judged * 1_000_003)
+    return chosen.select(per_text(setup, schema)(chosen[text_col]).alias("d")).select("d.*").filter("features is not null").distinct().collect()
+
+
 def train_scorers(
-    docs: DataFrame, labellers: Mapping[str, Sequence[Labeller]], rows: int = TRAINING_DOCUMENTS, text_col: str = "text"
+    docs: DataFrame,
+    labellers: Mapping[str, Sequence[Labeller]],
+    rows: int = TRAINING_DOCUMENTS,
+    candidates: int = CANDIDATE_DOCUMENTS,
+    text_col: str = "text",
 ) -> dict[str, LinearScorer]:
-    """One scorer per aspect, fitted on at most ``rows`` documents with labels estimated from all of them."""
-    estimates = {name: estimate_labels(counts) for name, counts in vote_patterns(docs, labellers, text_col).items()}
-    features = Features()
-    labels: dict[str, list[float]] = {name: [] for name in labellers}
-    found = []
-    texts = docs.select(text_col)
-    for row in texts.sample(0.1, seed=11).take(rows) or texts.take(rows):
-        facts = TextFacts(row[0])
-        found.append(features.of(row[0]))
-        for name, group in labellers.items():
-            labels[name].append(estimates[name]["".join(str(labeller(facts)) for labeller in group)])
-    return {name: fit_scorer(found, labels[name]) for name in labellers}
+    """One scorer per aspect, fitted on about ``rows`` documents with labels estimated from all of them.
+
+    Bad documents are rare, so as many of them as of good ones are drawn where there are enough.
+    """
+    patterns = vote_patterns(docs, labellers, text_col)
+    estimates = {name: estimate_labels(counts) for name, counts in patterns.items()}
+    drawn = _training_rows(docs, labellers, patterns, estimates, rows, candidates, text_col)
+    scorers = {}
+    for name in labellers:
+        used = [row for row in drawn if row[name] is not None]
+        scorers[name] = fit_scorer([np.array(row.features, np.int64) for row in used], [row[name] for row in used])
+    return scorers
 
 
 @lru_cache(maxsize=1)

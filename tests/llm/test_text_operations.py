@@ -323,3 +323,22 @@ def test_labels_are_learned_from_overlapping_votes(spark):
     assert quality_classifier.estimate_labels({}) == {}
 
 
+
+
+def test_rare_insults_are_learned_among_many_rare_words(spark):
+    """Few documents hold an insult, made up for the test, and every document has words of its own."""
+    rng = random.Random(8)
+
+    def text(insult: str | None) -> str:
+        found = words(rng, 80, 100_000).split()
+        return " ".join([*found[:40], *([insult] if insult else []), *found[40:]])
+
+    insults = ["idiot", "Moron,", "scum"]
+    texts = [text(None) for _ in range(900)] + [text(insult) for insult in insults for _ in range(20)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    scorers = quality_classifier.train_scorers(docs, {"abuse": quality_classifier.ABUSE_LABELLERS})
+    fresh = spark.createDataFrame([(i, text(insult)) for i, insult in enumerate([None] * 30 + insults)], "doc_id long, text string")
+    flagged = {r[0] for r in fresh.select("doc_id", quality_classifier.classify(scorers)(fresh["text"])["abuse"]).collect() if r[1] > 0.5}
+    assert flagged == {30, 31, 32}
+    empty = quality_classifier.train_scorers(docs.limit(0), {"abuse": quality_classifier.ABUSE_LABELLERS})
+    assert empty["abuse"].probability(quality_classifier.Features().of("any")) == 0.5
