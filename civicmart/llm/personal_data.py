@@ -3,7 +3,7 @@
 Direct identifiers are matched by pattern.  Other words can disclose them too: a name that
 nearly always stands beside the same address says whose it is.  Co-occurrence over the
 corpus measures this: a term is disclosing when, in enough different contexts, it stands near
-one identifier in most of the documents that hold it.  All steps are SQL expressions.
+one identifier in most of the different texts that hold it.  All steps are SQL expressions.
 """
 
 from __future__ import annotations
@@ -132,33 +132,38 @@ def _terms(text: Column) -> Column:
 
 
 def disclosing_terms(found: DataFrame, folder: str, min_contexts: int = MIN_CONTEXTS, min_share: float = MIN_SHARE) -> DataFrame:
-    """``(id, terms)`` for the documents that hold terms which disclose an identifier.
+    """``(md5, terms)`` for the texts that hold terms which disclose an identifier, by the digest of the text.
 
-    ``found`` is the result of ``find_identifiers``.  Copies of a context count once.  A term discloses an
-    identifier when it stands near it in at least ``min_contexts`` contexts, and these are at least ``min_share`` both
-    of its contexts near any identifier and of all documents that hold the term.  Candidates are written under ``folder`` so that Spark knows their size.
+    ``found`` is the result of ``find_identifiers``.  Copies of a context or a text count once.  A term discloses an
+    identifier when it stands near it in at least ``min_contexts`` contexts, and in at least ``min_share`` of all texts
+    that hold the term.  Intermediate tables are written under ``folder`` so that Spark knows their size.
     """
-    spans = found.select("text", F.explode(_in_order(KINDS)).alias("s"))
+    read = found.sparkSession.read
+    texts = found.withColumn("md5", F.md5("text"))
+    spans = texts.select("text", "md5", F.explode(_in_order(KINDS)).alias("s"))
     before = F.substring("text", F.greatest(F.col("s.start") - CONTEXT_CHARS, F.lit(0)) + 1, F.least("s.start", F.lit(CONTEXT_CHARS)))
     after = F.substring("text", F.col("s.end") + 1, F.lit(CONTEXT_CHARS))
     # The outermost words may be cut by the context's border.
     context = F.concat(F.regexp_replace(before, r"^[\p{L}\p{N}]+", ""), F.lit(" "), F.regexp_replace(after, r"[\p{L}\p{N}]+$", ""))
     near = spans.select(
-        F.xxhash64("s.kind", "s.match").alias("identifier"), F.xxhash64(before, after).alias("place"), context.alias("context")
+        F.xxhash64("s.kind", "s.match").alias("identifier"), F.xxhash64(before, after).alias("place"), "md5", context.alias("context")
     )
-    near = near.select("identifier", "place", F.explode(_terms(F.col("context"))).alias("term")).distinct()
-    pairs = near.groupBy("identifier", "term").count()
-    terms = pairs.groupBy("term").agg(F.max("count").alias("contexts"), F.sum("count").alias("all_contexts"))
-    terms = terms.filter((F.col("contexts") >= min_contexts) & (F.col("contexts") >= min_share * F.col("all_contexts")))
-    terms.select("term", "contexts").write.mode("overwrite").parquet(f"{folder}/candidates")
-    candidates = found.sparkSession.read.parquet(f"{folder}/candidates")
-    held = found.select("id", F.explode(_terms(F.col("text"))).alias("term")).join(candidates, "term")
+    near = near.select("identifier", "place", "md5", F.explode(_terms(F.col("context"))).alias("term")).distinct()
+    near.write.mode("overwrite").parquet(f"{folder}/near")
+    near = read.parquet(f"{folder}/near")
+    pairs = near.groupBy("identifier", "term").agg(F.countDistinct("place").alias("contexts"), F.countDistinct("md5").alias("texts"))
+    terms = pairs.filter(F.col("contexts") >= min_contexts).groupBy("term").agg(F.max("texts").alias("near_one"))
+    # All texts with the term are at least those with it near any identifier, so this only drops terms that fail below.
+    near_any = near.groupBy("term").agg(F.countDistinct("md5").alias("near_any"))
+    terms = terms.join(near_any, "term").filter(F.col("near_one") >= min_share * F.col("near_any"))
+    terms.select("term", "near_one").write.mode("overwrite").parquet(f"{folder}/candidates")
+    held = texts.select("md5", F.explode(_terms(F.col("text"))).alias("term")).join(read.parquet(f"{folder}/candidates"), "term")
     held.write.mode("overwrite").parquet(f"{folder}/held")
-    held = found.sparkSession.read.parquet(f"{folder}/held")
-    sure = held.groupBy("term").agg(F.count("*").alias("documents"), F.max("contexts").alias("contexts"))
-    sure = sure.filter(F.col("contexts") >= min_share * F.col("documents")).select("term")
-    held.join(sure, "term").groupBy("id").agg(F.sort_array(F.collect_set("term")).alias("terms")).write.mode("overwrite").parquet(f"{folder}/terms")
-    return found.sparkSession.read.parquet(f"{folder}/terms")
+    held = read.parquet(f"{folder}/held")
+    sure = held.groupBy("term").agg(F.countDistinct("md5").alias("texts"), F.max("near_one").alias("near_one"))
+    sure = sure.filter(F.col("near_one") >= min_share * F.col("texts")).select("term")
+    held.join(sure, "term").groupBy("md5").agg(F.sort_array(F.collect_set("term")).alias("terms")).write.mode("overwrite").parquet(f"{folder}/terms")
+    return read.parquet(f"{folder}/terms")
 
 
 def find_personal_data(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -169,8 +174,8 @@ def find_personal_data(docs: DataFrame, folder: str, id_col: str = "doc_id", tex
     found = find_identifiers(docs, id_col, text_col)
     terms = disclosing_terms(found, folder)
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    joined = found.join(terms, "id", "left").withColumn("pattern", pattern)
-    return _with_matches(joined, "text", {TERM: F.col("pattern")}).drop("terms", "pattern")
+    joined = found.withColumn("md5", F.md5("text")).join(terms, "md5", "left").withColumn("pattern", pattern)
+    return _with_matches(joined, "text", {TERM: F.col("pattern")}).drop("md5", "terms", "pattern")
 
 
 def listed_spans(kinds: Sequence[str]) -> Column:

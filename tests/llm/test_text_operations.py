@@ -228,6 +228,15 @@ def test_terms_that_stand_by_one_address_are_generalised(spark):
     assert got[0] == "noteaaa from [TERM] at [EMAIL] about topicaaaa" and got[5] == "notefff from somebody at [EMAIL] about topicffff"
 
 
+def test_terms_by_several_identifiers_or_in_copied_texts_are_found(spark):
+    # Names, addresses and numbers are made up for the test.
+    texts = [f"{c * 4} Quillfeather q@example.org +1 415 555 0199 4111 1111 1111 1111 {c * 5}" for c in "abcd"]
+    texts += [f"{c * 4} Ravenscroft r@example.org {c * 5}" for c in "efgh"] + ["hhhh Ravenscroft r@example.org hhhhh"] * 30
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.find_personal_data(frame, fresh_folder(spark, "test")).select("id", "term.match").collect()
+    assert {r["id"]: r["match"] for r in found} == {i: ["Quillfeather" if i < 4 else "Ravenscroft"] for i in range(len(texts))}
+
+
 def test_tokens_equal_the_model_and_decode(spark, corpus, docs):
     import sentencepiece
 
