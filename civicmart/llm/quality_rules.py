@@ -20,7 +20,7 @@ from civicmart.llm.text import per_text, space_separated
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
-# English insults; two of them, or one in a short text, mark a document as abusive.
+# English insults; more than one in 200 words marks a document as abusive.
 ABUSIVE_WORDS = frozenset(b"clown disgusting idiot loser moron pathetic scum stupid trash worthless".split())
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -95,7 +95,7 @@ DEFAULT_RULES = (
     Rule("duplicate_lines", lambda t: 10 * t.duplicate_lines > 3 * len(t.lines)),
     Rule("word_length", lambda t: not 2 * len(t.words) <= t.word_chars <= 15 * len(t.words)),
     Rule("capitals", lambda t: 10 * sum(map(bytes.isupper, t.words)) > 3 * len(t.words)),
-    Rule("abusive_words", lambda t: t.abusive_words > 1 or 200 * t.abusive_words > len(t.words)),
+    Rule("abusive_words", lambda t: 200 * t.abusive_words > len(t.words)),
 )
 
 

@@ -165,6 +165,14 @@ def test_quality_measures_and_cascade(spark, corpus, docs):
     assert quality_rules.keep_quality(docs.limit(0)).count() == 0
 
 
+def test_insults_are_judged_by_their_share_of_the_words():
+    rng = random.Random(6)
+    rejected = lambda text: [r.name for r in quality_rules.DEFAULT_RULES if r.rejects(quality_rules.TextFacts(text))]
+    long = words(rng, 20_000, 10**6)
+    assert rejected(f"the trash {long} a clown in the trash") == []
+    assert rejected(f"you idiot {words(rng, 100, 10**6)}") == rejected(f"{words(rng, 300, 10**6)} stupid pathetic") == ["abusive_words"]
+
+
 def test_rejections_per_cost_order_the_cascade():
     slow = quality_rules.Rule("slow", lambda t: sum(range(20_000)) > 0)
     quick = quality_rules.Rule("quick", lambda t: True)
