@@ -7,7 +7,8 @@ through a suffix automaton of the passages before them; where the longest match
 window length, the matched words are a repeat.
 
 Shards are dealt out rather than broadcast: each passage then meets only the references that it
-can match, and no task holds the whole corpus.
+can match, and no task holds the whole corpus.  Around an anchor with very many passages, single
+windows are dealt out instead, by their hash; all but the first of equal windows are repeats.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from civicmart.llm.text import space_separated
 
 WINDOW = 20
 ANCHOR_WORDS = 5
-# An anchor with more passages is first worked through in parts of about this many.
+# Passages of an anchor with more than this many are dealt out window by window.
 PART_PASSAGES = 5000
+# Windows that a task collects before it sets aside those that it has seen earlier.
+_COLLECTED_WINDOWS = 500_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -82,29 +85,53 @@ def _find_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({name: np.concatenate(values) for name, values in zip(("anchor", "id", "start", "windows", "print"), found)})
 
 
+def _first_windows(found: list[np.ndarray]) -> pd.DataFrame:
+    """The windows of ``found``, which has rows of anchors, hashes, ids and starts, each marked if an equal one comes earlier.
+
+    Marked windows need no further comparison, so they are dealt out by document.
+    """
+    rows = pd.DataFrame(np.concatenate(found, axis=1).T, columns=["anchor", "part", "id", "start"])
+    rows = rows.sort_values(["anchor", "part", "id", "start"]).drop_duplicates()
+    known = rows.duplicated(["anchor", "part"])
+    return rows.assign(part=rows["part"].mask(known, rows["id"]), known=known, passage=None)[_PASSAGE]
+
+
 def _cut_passages(window: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The words of the listed passages of each text, a few thousand at a time."""
+    """The words of the listed passages of each text, a few thousand at a time, or their windows if the anchor is split."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = []
+        rows, single, collected = [], [], 0
         for batch in batches:
             for doc_id, text, listed in zip(batch["id"], batch["text"], batch["listed"]):
                 if listed is None:
                     continue
                 words = space_separated(text)
+                hashes = None
                 for p in listed:
-                    cut = b" ".join(words[p["start"] : p["start"] + p["windows"] - 1 + window])
-                    rows.append((p["anchor"], doc_id % p["parts"], p["parts"] > 1, doc_id, p["start"], cut.decode()))
+                    if not p["split"]:
+                        cut = b" ".join(words[p["start"] : p["start"] + p["windows"] - 1 + window])
+                        rows.append((p["anchor"], 0, False, doc_id, p["start"], cut.decode()))
+                        continue
+                    if hashes is None:
+                        hashes = _hashes(pd.util.hash_array(np.array(words, dtype=object), categorize=False), window).view(np.int64)
+                    starts = np.arange(p["start"], p["start"] + p["windows"])
+                    single.append(np.stack([np.full(len(starts), p["anchor"]), hashes[starts], np.full(len(starts), doc_id), starts]))
+                    collected += len(starts)
                 if len(rows) > 5000:
                     yield pd.DataFrame(rows, columns=_PASSAGE)
                     rows = []
+                if collected > _COLLECTED_WINDOWS:
+                    yield _first_windows(single)
+                    single, collected = [], 0
         if rows:
             yield pd.DataFrame(rows, columns=_PASSAGE)
+        if single:
+            yield _first_windows(single)
 
     return run
 
 
-_PASSAGE = ["anchor", "part", "split", "id", "start", "passage"]
+_PASSAGE = ["anchor", "part", "known", "id", "start", "passage"]
 
 
 class ReferenceShard:
@@ -143,26 +170,30 @@ class ReferenceShard:
 
 
 def _find_repeats(window: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Repeats in passages sorted by anchor, part, id and start.
+    """Repeats in passages and single windows sorted by anchor, part, id and start.
 
-    Rows with a ``passage`` in the result are those of split anchors that hold something new in their part.
+    Rows without a passage are windows: those that are known to repeat, and others whose part is their hash.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, current, last = ReferenceShard(window), None, None
         for batch in batches:
             rows = []
-            for anchor, part, split, doc_id, start, passage in batch[_PASSAGE].itertuples(index=False, name=None):
-                if (anchor, part) != current:
+            for anchor, part, known, doc_id, start, passage in batch[_PASSAGE].itertuples(index=False, name=None):
+                if known:
+                    rows.append((doc_id, start, start + window))
+                    continue
+                fresh = (anchor, part) != current
+                if fresh:
                     shard, current, last = ReferenceShard(window), (anchor, part), None
                 if (doc_id, start) == last:  # the same document given twice
                     continue
                 last = doc_id, start
-                spans = shard.repeats(passage)
-                rows += [(anchor, doc_id, start + a, start + b, None) for a, b in spans]
-                if split and (not spans or spans[0] != (0, passage.count(" ") + 1)):
-                    rows.append((anchor, doc_id, start, 0, passage))
-            yield pd.DataFrame(rows, columns=["anchor", "id", "start", "end", "passage"])
+                if passage is not None:
+                    rows += [(doc_id, start + a, start + b) for a, b in shard.repeats(passage)]
+                elif not fresh:
+                    rows.append((doc_id, start, start + window))
+            yield pd.DataFrame(rows, columns=["id", "start", "end"])
 
     return run
 
@@ -203,16 +234,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str
 
     found = docs.filter("id is not null").mapInPandas(_find_passages, "anchor long, id long, start int, windows int, print long")
     shared = found.groupBy("anchor").agg(F.min("print").alias("low"), F.max("print").alias("high"), F.count("*").alias("n"))
-    shared = shared.filter("low < high").select("anchor", F.ceil(F.col("n") / PART_PASSAGES).cast("int").alias("parts"))
+    shared = shared.filter("low < high").select("anchor", (F.col("n") > PART_PASSAGES).alias("split"))
     listed = found.select("anchor", "id", "start", "windows").join(shared, "anchor").join(copies, "id", "left_anti")
-    listed = listed.groupBy("id").agg(F.collect_set(F.struct("anchor", "start", "windows", "parts")).alias("listed"))
+    listed = listed.groupBy("id").agg(F.collect_set(F.struct("anchor", "start", "windows", "split")).alias("listed"))
 
-    schema = "anchor long, part int, split boolean, id long, start int, passage string"
+    schema = "anchor long, part long, known boolean, id long, start int, passage string"
     cut = docs.join(listed, "id", "left").mapInPandas(_cut_passages(window), schema)
-    repeats = "anchor long, id long, start int, end int, passage string"
-    first = cut.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "id", "start").mapInPandas(_find_repeats(window), repeats)
-    left = first.filter("passage is not null").select("anchor", F.lit(0).alias("part"), F.lit(False).alias("split"), "id", "start", "passage")
-    second = left.repartition("anchor").sortWithinPartitions("anchor", "id", "start").mapInPandas(_find_repeats(window), repeats)
-    spans = first.filter("passage is null").unionByName(second).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    dealt = cut.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "id", "start")
+    repeats = dealt.mapInPandas(_find_repeats(window), "id long, start int, end int")
+    spans = repeats.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     marked = docs.join(spans, "id", "left").join(copies, "id", "left")
     return marked.mapInPandas(_remove(window), "id long, n_words long, n_removed long, text string")

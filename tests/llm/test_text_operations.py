@@ -125,6 +125,19 @@ def test_repeated_passages_equal_brute_force(spark, corpus, docs, monkeypatch):
     assert repeated_passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_windows_between_two_known_ones_are_remembered(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "PART_PASSAGES", 2)
+    rng, anchors = random.Random(7), []
+    while len(anchors) != 1:  # until all passages meet around one anchor
+        middle = [f"w{rng.randrange(10**6)}" for _ in range(29)]
+        # The third text is covered by the first two, but its windows from the second to the ninth word on are new.
+        texts = {2: middle[:20], 4: middle[9:], 6: middle, 7: ["x", *middle[4:25], "y"]}
+        anchors = set(np.concatenate([repeated_passages.passages([w.encode() for w in text])[0] for text in texts.values()]))
+    frame = spark.createDataFrame([(i, " ".join(text)) for i, text in texts.items()], "doc_id long, text string")
+    removed = {r["id"]: r["n_removed"] for r in repeated_passages.remove_repeated_passages(frame).collect()}
+    assert removed == {2: 0, 4: 0, 6: 29, 7: 21}
+
+
 def test_contamination_equals_brute_force(spark, corpus, docs):
     items = {"a": corpus[3][100:260], "b": "W5, w6; w7!", "c": None, "d": corpus[5], "e": "?!"}
     pattern = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
