@@ -203,14 +203,14 @@ def _generalised(spans: Column, text: str) -> Column:
     return F.concat(F.array_join(replaced, ""), F.substring(text, end + 1, F.length(text)))
 
 
-def sanitise(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def sanitise(docs: DataFrame, folder: str, text_col: str = "text") -> DataFrame:
     """``docs`` with identifiers and disclosing terms generalised to their kind, such as ``[EMAIL]``.
 
-    Other columns, null texts and texts without a finding stay as they are.  Ids must be unique.
+    Other columns, null texts and texts without a finding stay as they are.
     """
-    kinds = (*KINDS, TERM)
-    found = find_personal_data(docs, folder, id_col, text_col).withColumn("spans", _in_order(kinds)).filter(F.size("spans") > 0)
-    found.select("id", _generalised(F.col("spans"), "text").alias("sanitised")).write.mode("overwrite").parquet(f"{folder}/sanitised")
-    changed = docs.sparkSession.read.parquet(f"{folder}/sanitised")
-    text = F.coalesce(changed["sanitised"], docs[text_col]).alias(text_col)
-    return docs.join(changed, docs[id_col] == changed["id"], "left").select(*(text if name == text_col else docs[name] for name in docs.columns))
+    others = {name: f"c{i}" for i, name in enumerate(docs.columns) if name != text_col}
+    row = F.struct(docs[text_col].isNull().alias("empty"), *(docs[name].alias(place) for name, place in others.items()))
+    found = find_personal_data(docs.select(row.alias("row"), docs[text_col].alias("text")), folder, "row", "text")
+    found = found.withColumn("spans", _in_order((*KINDS, TERM)))
+    text = F.when(F.size("spans") > 0, _generalised(F.col("spans"), "text")).when(~F.col("id.empty"), F.col("text"))
+    return found.select(*(F.col(f"id.{others[name]}").alias(name) if name in others else text.alias(name) for name in docs.columns))

@@ -202,7 +202,15 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the least id."""
-    groups = near_duplicate_groups(docs, shingle_words, radius, id_col)
-    kept = groups.filter("id = component_id").select(F.col("id").alias(id_col)).distinct()
-    return docs.join(kept, id_col, "left_semi")
+    """``docs`` with one document of each near-duplicate group: the one with the least id, or one without an id if none has any.
+
+    Rows that share an id and a text are one document.  Rows that share only the id are judged by their texts.
+    """
+    keyed = docs.withColumn("_key", F.concat_ws(":", F.col(id_col).cast("string"), F.md5("text")))
+    doc = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("_key").alias("key"))
+    prints = keyed.select(doc.alias("doc"), simhash(shingle_words)(keyed["text"]).alias("fp"))
+    distinct = prints.groupBy("fp").agg(F.min("doc").alias("doc")).withColumn("node", F.col("fp")).checkpoint()
+    moved = connected_components(link_fingerprints(distinct, radius))
+    groups = distinct.join(moved, "node", "left").groupBy(F.coalesce("component", "node").alias("component"))
+    kept = groups.agg(F.min("doc").alias("doc")).select(F.col("doc.key").alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

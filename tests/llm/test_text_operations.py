@@ -89,6 +89,14 @@ def test_simhash_groups_equal_brute_force(spark, corpus, docs):
     assert kept == set(group.values())
 
 
+def test_documents_without_an_id_or_with_a_repeated_one_stay(spark):
+    rng = random.Random(9)
+    a, b, c, d, e = (words(rng, 60, 10**6) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (1, c), (None, c), (2, d), (2, d), (1, e), (3, e)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(0, a), (0, b), (1, c), (2, d), (1, e)])
+
+
 @pytest.mark.parametrize("part_rows", [8192, 20])
 def test_close_fingerprints_are_linked(spark, part_rows):
     rng = random.Random(2)
@@ -249,6 +257,15 @@ def test_terms_that_stand_by_one_address_are_generalised(spark):
     assert got[0] == "noteaaa from [TERM] at [EMAIL] about topicaaaa" and got[5] == "notefff from somebody at [EMAIL] about topicffff"
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_are_generalised(spark):
+    # Addresses are made up for the test.
+    rows = [(None, "to a@example.org"), (1, "to b@example.org"), (1, "to b@example.org"), (1, "to nobody"), (None, None)]
+    clean = personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string"), fresh_folder(spark, "test")).collect()
+    assert sorted(map(str, map(tuple, clean))) == sorted(
+        map(str, [(None, "to [EMAIL]"), (1, "to [EMAIL]"), (1, "to [EMAIL]"), (1, "to nobody"), (None, None)])
+    )
+
+
 def test_terms_by_several_identifiers_or_in_copied_texts_are_found(spark):
     # Names, addresses and numbers are made up for the test.
     texts = [f"{c * 4} Quillfeather q@example.org +1 415 555 0199 4111 1111 1111 1111 {c * 5}" for c in "abcd"]
