@@ -41,7 +41,8 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 LABELLED_BLOCKS = Path(__file__).with_name("labelled_blocks.csv")
 FEATURES = (
     "words", "link_density", "previous_words", "previous_link_density", "next_words", "next_link_density",
@@ -57,6 +58,15 @@ def names_boilerplate(value: str) -> bool:
     )
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether a tag's attributes hide it; the word in a class or another value does not."""
+    lower = attributes.lower()
+    if "hidden" not in lower and "display" not in lower:
+        return False
+    values = {name: value.strip("\"' ") for name, value in _ATTRIBUTE.findall(lower)}
+    return "hidden" in values or values.get("aria-hidden") == "true" or bool(_NOT_DISPLAYED.search(values.get("style", "")))
+
+
 @dataclass
 class Block:
     """A run of text between block-level tags."""
@@ -110,7 +120,7 @@ def blocks(page: str) -> Iterator[Block]:
                     pass
         elif tag == "a":
             links = 1
-        elif tag in BLOCK_TAGS or tag in SKIPPED_TAGS or _HIDDEN.search(token[4]):
+        elif tag in BLOCK_TAGS or tag in SKIPPED_TAGS or is_hidden(token[4]):
             if tag in VOID_TAGS or token[4].endswith("/") and tag not in BLOCK_TAGS:
                 continue
             if tag in ("p", "li") or tag in _HEADINGS:  # these end an open paragraph
@@ -120,7 +130,7 @@ def blocks(page: str) -> Iterator[Block]:
             named = any(names_boilerplate(" ".join(values)) for values in _NAMED.findall(token[4]))
             article = above[1] or tag in ARTICLE_TAGS
             aside = tag in BOILERPLATE_TAGS or tag == "header" and not above[1] or named
-            hidden = tag in SKIPPED_TAGS or bool(_HIDDEN.search(token[4]))
+            hidden = tag in SKIPPED_TAGS or is_hidden(token[4])
             open_tags.append((tag, article, above[2] or aside and tag not in ("body", "html"), above[3] or hidden))
         context = open_tags[-1] if open_tags else ("", False, False, False)
     if not context[3]:

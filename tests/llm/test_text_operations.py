@@ -357,6 +357,18 @@ def test_article_text_is_extracted(spark):
     assert got[1] == got[2] == "" and got[3].startswith("A page")
 
 
+def extracted(page: str) -> list[str]:
+    tree = html_blocks.train_tree(*html_blocks.read_labelled_blocks())
+    found = list(html_blocks.blocks(page))
+    return [block.text for block, row in zip(found, html_blocks.features(found)) if html_blocks.decide(tree, row)]
+
+
+def test_only_attributes_hide_text():
+    hidden = "".join(f"<p {how}>no</p>" for how in ("hidden", 'hidden=""', 'style="display: none"', 'aria-hidden="true"'))
+    page = f'<div class="overflow-hidden"><article class=hidden-xs><p title="a hidden one">Text of a story.</p>{hidden}</article></div>'
+    assert extracted(page) == ["Text of a story."]
+
+
 def test_labels_are_learned_from_overlapping_votes(spark):
     rng = random.Random(4)
     good = [words(rng, 80) + ".\n" + words(rng, 70) + ".\nEnd." for _ in range(60)]
