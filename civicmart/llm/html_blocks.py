@@ -144,9 +144,9 @@ _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 def features(found: Sequence[Block]) -> list[tuple[float, ...]]:
     """The values of ``FEATURES`` for each block; a missing neighbour has no words and no links.
 
-    On a page without an article element, every block counts as inside one.
+    On a page without an article element outside boilerplate, every block counts as inside one.
     """
-    unmarked = not any(b.in_article for b in found)
+    unmarked = not any(b.in_article and not b.in_boilerplate for b in found)
     sides = [(0, 0.0), *((b.words, b.link_density) for b in found), (0, 0.0)]
     return [
         (*sides[i + 1], *sides[i], *sides[i + 2], float(b.in_article or unmarked), float(b.in_boilerplate), float(b.heading))

@@ -369,6 +369,15 @@ def test_only_attributes_hide_text():
     assert extracted(page) == ["Text of a story."]
 
 
+def test_bodies_outside_articles_and_linked_headlines_are_extracted():
+    one, two, three, reply = (" ".join([word] * n) for word, n in (("one", 60), ("two", 70), ("three", 60), ("reply", 20)))
+    body = f"<div><h1>Title</h1><div>{one}</div><div>{two}</div><div>{three}</div></div>"
+    comments = f"<section id=comments><article><p>{reply}</p></article></section>"
+    teasers = "<div><article><a href=/a>Other story</a></article><article><a href=/b>More</a></article></div>"
+    assert extracted(body + comments) == extracted(body + teasers) == ["Title", one, two, three]
+    assert extracted(f"<article><h1><a href=/x>Linked title</a></h1><p>{one}</p><p>{two}</p></article>") == ["Linked title", one, two]
+
+
 def test_labels_are_learned_from_overlapping_votes(spark):
     rng = random.Random(4)
     good = [words(rng, 80) + ".\n" + words(rng, 70) + ".\nEnd." for _ in range(60)]
