@@ -36,7 +36,7 @@ def learn_lexicons(labelled: DataFrame, texts: int = TRAINING_TEXTS, words: int
     Rows with a null language or text teach nothing.
     """
     labelled = labelled.filter("text is not null and lang is not null")
-    counts = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    counts = {row.lang: row.texts for row in labelled.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("texts")).collect()}
     if not counts:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts / n))))

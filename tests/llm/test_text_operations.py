@@ -319,6 +319,12 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert nothing.distinct().collect()[0][0] == "und"
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    texts = [f"{c * 3} {c * 4}" for c in "abcdefgh"]
+    frame = spark.createDataFrame([(text, "x") for text in texts + texts[:1] * 2000], "text string, lang string")
+    assert set(language_id.learn_lexicons(frame, texts=8)["x"]) == set(" ".join(texts).split())
+
+
 def test_phrases_are_longest_matches():
     automaton = SuffixAutomaton(["abcab", "xyz"])
     assert [language_id.phrases(automaton, word) for word in ("abcab", "cabxy", "qq", "")] == [1, 2, 2, 0]
