@@ -10,11 +10,14 @@ from civicmart.llm import (
     decontaminate,
     html_blocks,
     language_id,
+    merkle_manifest,
     quality_classifier,
     quality_rules,
+    repeated_bytes,
     repeated_passages,
     sentencepiece_codec,
     simhash,
+    source_divergence,
 )
 from civicmart.llm import personal_data as pii
 from civicmart.session import fresh_folder, work_root
@@ -39,14 +42,14 @@ def token_ids(spark: SparkSession, folder: str, model_path: str | None = None) -
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in passages of test items, and of which items."""
     docs = read_table(spark, folder, "documents")
-    find = decontaminate.find_contamination(read_table(spark, folder, "benchmark"))
-    return docs.select("doc_id", find(docs["text"]).alias("f")).select(
+    found = decontaminate.find_contamination(docs.select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+    return found.select(
         "doc_id",
-        "f.n_words",
-        "f.n_hit",
-        F.size("f.item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("f.item_ids", ","), 256).alias("items_sha256"),
-        (F.col("f.n_hit") > 0).alias("contaminated"),
+        "found.n_words",
+        "found.n_hit",
+        F.size("found.item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.item_ids", ","), 256).alias("items_sha256"),
+        (F.col("found.n_hit") > 0).alias("contaminated"),
     )
 
 
@@ -104,3 +107,39 @@ def first_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document repeat an earlier passage, and a digest of the others."""
     kept = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
     return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document occur elsewhere too, in strings of 200 or more, and a digest of the others."""
+    kept = repeated_bytes.remove_repeated_bytes(read_table(spark, folder, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Proofs that every document is in the manifest of them all, checked on texts of which some lost their line breaks.
+
+    Documents whose id has an even CRC-32 are altered, which the check must find unless they had no line break.
+    """
+    docs = read_table(spark, folder, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaf = merkle_manifest.row_digest(*fields, F.col("text"))
+    altered = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    changed = merkle_manifest.row_digest(*fields, F.translate("text", "\n", ""))
+    rows = docs.select(
+        F.col("source").alias("group"), F.col("doc_id").alias("id"), leaf.alias("leaf"), F.when(altered, changed).alias("claimed")
+    ).withColumn("claimed", F.coalesce("claimed", "leaf"))
+    proofs = merkle_manifest.prove(merkle_manifest.build_manifest(rows, fresh_folder(spark, "manifest")))
+    return proofs.select(
+        F.col("id").cast("long").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
+        F.col("folded").alias("folded_root"),
+        (F.col("folded") == F.col("root")).alias("verified"),
+    )
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of each source departs from the others of its language, and the terms typical of it."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"), fresh_folder(spark, "term-counts"))

@@ -2,17 +2,14 @@
 
 A SentencePiece model file is parsed and rebuilt: its normaliser, the marker for
 spaces, piece scores (unigram) or the merges they imply (BPE), and byte fallback.
-Text is cut before each run of spaces, where no piece can cross, so each distinct
-word is encoded once per batch window and its ids are reused.
+Whole texts are encoded, a few at a time, on all threads of the task.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,8 +18,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
-# Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+# Texts encoded in one call, and characters after which no further text joins them.
+CALL_TEXTS, CALL_CHARS = 64, 1_000_000
 
 
 def default_model_path() -> str:
@@ -68,8 +65,6 @@ class Codec:
         charsmap = rules.precompiled_charsmap
         self.normaliser = normalizers.Precompiled(charsmap) if charsmap else None
         self.prefix = SPACE if rules.add_dummy_prefix else ""
-        crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece.piece) for piece in pieces)
-        self.cut = re.compile(".+" if crossing else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", re.DOTALL)
         self.spelling = [
             bytes([int(piece.piece[3:5], 16)]) if piece.type == _BYTE
             else b"" if piece.type == _CONTROL
@@ -77,7 +72,6 @@ class Codec:
             else piece.piece.replace(SPACE, " ").encode()
             for piece in pieces
         ]
-        self.known: dict[str, list[int]] = {}
 
     def normalise(self, text: str) -> str:
         """The text as the model sees it, with spaces marked."""
@@ -86,15 +80,20 @@ class Codec:
         return (self.prefix + text).replace(" ", SPACE) if text else ""
 
     def encode_batch(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
-        """Piece ids of each text; words not seen before are encoded together on all threads."""
+        """Piece ids of each text."""
+        call: list[str] = []
+        size = 0
         for text in texts:
-            words = self.cut.findall(self.normalise(text))
-            if new := list(set(words).difference(self.known)):
-                if len(self.known) > REMEMBERED_WORDS:
-                    self.known.clear()
-                    new = list(set(words))
-                self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-            yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
+            call.append(self.normalise(text))
+            size += len(text)
+            if len(call) == CALL_TEXTS or size > CALL_CHARS:
+                yield from self._encode(call)
+                call, size = [], 0
+        yield from self._encode(call)
+
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(encoding.ids, np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids, without the space that encoding puts first."""

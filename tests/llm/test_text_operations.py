@@ -146,14 +146,16 @@ def test_windows_between_two_known_ones_are_remembered(spark, monkeypatch):
     assert removed == {2: 0, 4: 0, 6: 29, 7: 21}
 
 
-def test_contamination_equals_brute_force(spark, corpus, docs):
+@pytest.mark.parametrize("shard_chars", [decontaminate.SHARD_CHARS, 400])
+def test_contamination_equals_brute_force(spark, corpus, docs, shard_chars):
     items = {"a": corpus[3][100:260], "b": "W5, w6; w7!", "c": None, "d": corpus[5], "e": "?!"}
     pattern = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
     split = lambda text: pattern.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     texts = {**corpus, 90: "well before w5 W6 w7 and after", 91: corpus[3][90:200].upper()}
     benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
     frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    found = frame.select("doc_id", decontaminate.find_contamination(benchmark)(frame["text"]).alias("f")).select("doc_id", "f.*")
+    assert (len(decontaminate.broadcast_items(benchmark, shard_chars)) > 1) == (shard_chars == 400)
+    found = decontaminate.find_contamination(frame, benchmark, shard_chars=shard_chars).select("doc_id", "found.*")
     for row in found.collect():
         own = split(texts[row["doc_id"]])
         hit, ids = set(), set()
@@ -166,10 +168,10 @@ def test_contamination_equals_brute_force(spark, corpus, docs):
                     hit |= set(range(start, start + size))
                     ids.add(item)
         assert (row["n_words"], row["n_hit"], row["item_ids"]) == (len(own), len(hit), sorted(ids))
-    cleaned = {r["doc_id"]: r["text"] for r in decontaminate.decontaminate(frame, benchmark).collect()}
+    cleaned = {r["doc_id"]: r["text"] for r in decontaminate.decontaminate(frame, benchmark, shard_chars=shard_chars).collect()}
     assert 5 not in cleaned and cleaned[90] == "well before  and after" and cleaned[17] is None
     frame = spark.createDataFrame(list(cleaned.items()), "doc_id long, text string")
-    again = frame.select(decontaminate.find_contamination(benchmark)(frame["text"])["n_hit"].alias("n"))
+    again = decontaminate.find_contamination(frame, benchmark).select(F.col("found.n_hit").alias("n"))
     assert again.filter("n > 0").count() == 0
 
 
