@@ -229,37 +229,49 @@ def merge_upsert(spark: SparkSession, folder: str, split: float = DEFAULT_SPLIT)
     rows = read_request_loads(spark, folder)
     ingest.write_requests(lake, merge_versions(loads_up_to(rows, split)))
     ingest.write_rejects(lake, rows, "all")
-    return ingest.add_batch(lake, loads_after(rows, split))
+    return ingest.merge_into(lake, loads_after(rows, split))
 
 
 def merge_on_read_requests(spark: SparkSession, folder: str, split: float = DEFAULT_SPLIT) -> DataFrame:
-    """The table merged from the loads up to ``split``, with each later load added as a batch of its own."""
+    """The table merged from the loads up to ``split``, with each later load added as a batch of its own.
+
+    The batches are compacted into a new base before the last load comes in.
+    """
     from civicmart.functions import load_number
     from civicmart.operators.merge import loads_after, loads_up_to
-    from civicmart.plans import ingest
+    from civicmart.plans import ingest, merge_on_read
 
-    lake = _lake(spark, "merge_on_read_requests")
+    lake = _new_lake(spark, "merge_on_read_requests")
     rows = read_request_loads(spark, folder)
     ingest.write_rejects(lake, rows, "all")
     ingest.write_requests(lake, merge_versions(loads_up_to(rows, split)))
-    later = loads_after(rows, split).select("_load_id").distinct().orderBy(load_number(F.col("_load_id")), "_load_id")
-    for load in later.collect():
-        ingest.add_batch(lake, rows.filter(F.col("_load_id") == load["_load_id"]))
-    return ingest.read_requests(spark, lake)
+    later = loads_after(rows, split)
+    newest = later.agg(F.max(load_number(F.col("_load_id"))).cast("string")).first()[0]
+    if newest is not None:
+        merge_on_read.add_batches(lake, later.filter(load_number(F.col("_load_id")) < F.lit(newest).cast("decimal(38,9)")))
+        merge_on_read.compact(spark, lake, every=1)
+        merge_on_read.add_batches(lake, later.filter(load_number(F.col("_load_id")) == F.lit(newest).cast("decimal(38,9)")))
+    return merge_on_read.read(spark, lake)
 
 
 def load_log_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The kind, rows and cursor of each landed load, logged once the table of all loads is written."""
+    """The kind, rows and cursor of each landed load, logged once the table of all loads is written.
+
+    The next run in the same lake reads its cursor from this log.
+    """
+    return log_landed_loads(_new_lake(spark, "load_log_history"), read_request_loads(spark, folder))
+
+
+def log_landed_loads(lake, rows: DataFrame) -> DataFrame:
+    """Write the table of all loads in ``rows``, log each as a run, and return the log."""
     from civicmart.operators import cursor as cur
     from civicmart.plans import ingest
     from civicmart.schema import FIRST_CURSOR
-    from civicmart.sinks.snapshots import read_partitions, replace_partitions
 
-    lake = _new_lake(spark, "load_log_history")
-    rows = read_request_loads(spark, folder)
     ingest.write_requests(lake, merge_versions(rows))
-    replace_partitions(cur.load_log_history(rows, FIRST_CURSOR), lake.load_log, "load_id")
-    return read_partitions(spark, lake.load_log, "load_id")
+    runs = cur.load_log_history(rows, FIRST_CURSOR)
+    ingest.log_runs(lake, cur.load_summary(rows).join(runs.drop("rows_loaded"), "load_id"))
+    return ingest.read_load_log(rows.sparkSession, lake).select(*runs.columns)
 
 
 def raw_backup(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -110,6 +111,20 @@ def _distance(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
+@lru_cache(maxsize=256)
+def _few_pairs(n: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.triu_indices(n, 1)
+
+
+def _pairs(n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every two of ``n`` places, in parts that fit in memory."""
+    if n <= 64:
+        yield _few_pairs(n)
+        return
+    for i in range(n - 1):
+        yield np.full(n - 1 - i, i), np.arange(i + 1, n)
+
+
 def _shared_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Sums over terms of what their use in both of two sources adds to the corrections for each source."""
 
@@ -134,11 +149,10 @@ def _shared_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, uses in zip(batch["lang"], batch["uses"]):
             ids = np.array([numbers.setdefault((lang, use["source"]), len(numbers)) for use in uses])
             p, none = (np.array([use[name] for use in uses], np.int64) for name in ("p", "none"))
-            for i in range(len(ids) - 1):
-                pi, ni, pj, nj = p[i], none[i], p[i + 1 :], none[i + 1 :]
+            for first, second in _pairs(len(ids)):
+                pi, ni, pj, nj = p[first], none[first], p[second], none[second]
                 value = distance(pi, pj) - distance(pi, nj) - distance(ni, pj) + distance(ni, nj)
-                low, high = np.minimum(ids[i], ids[i + 1 :]), np.maximum(ids[i], ids[i + 1 :])
-                gathered.append((low, high, value))
+                gathered.append((np.minimum(ids[first], ids[second]), np.maximum(ids[first], ids[second]), value))
                 size += len(value)
                 if size > _GATHERED:
                     yield totals()

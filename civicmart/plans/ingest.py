@@ -7,9 +7,9 @@ point therefore leaves either the previous state or a state a rerun reproduces
 exactly, because the merge is idempotent and the cursor only moves once the
 table is written.
 
-The table is a base snapshot and the batches added since.  A run writes its batch
-only.  Readers merge the batches in: only the base rows of keys that a batch touches
-are shuffled.  Now and then the merged table is written as a new base.
+A run writes the merged table once, and everything after it reads those files.
+``merge_on_read`` keeps the table as a base and batches instead, for callers that
+load more often than they read.
 """
 
 from __future__ import annotations
@@ -17,18 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicmart.functions import load_number
 from civicmart.operators import cursor as cur
 from civicmart.operators.lineage import stamp_load
 from civicmart.operators.merge import loads_up_to, merge_versions, null_key_rows, upsert
 from civicmart.plans.lake import Lake
 from civicmart.schema import DEFAULT_LOAD_ID, FIRST_CURSOR, REQUEST_COLUMNS
-from civicmart.sinks.snapshots import append_batch, new_version, read_layers, read_partitions, replace_partitions, replace_table
+from civicmart.sinks.snapshots import current_version, new_version, read_current, read_partitions, replace_partitions, replace_table
 from civicmart.sources.api_pages import assert_every_range_complete, scan_pages
 from civicmart.sources.records import type_records
 
-# Batches merged at each read before they are written into a new base: a week of daily loads.
-COMPACT_EVERY = 7
-
 
 def write_requests(lake: Lake, requests: DataFrame) -> DataFrame:
     """Publish ``requests`` as the current table and return it as read back from files."""
@@ -37,20 +35,16 @@ def write_requests(lake: Lake, requests: DataFrame) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The current table: its base with the batches added since merged in."""
-    base, batches = read_layers(spark, lake.requests)
-    return base if batches is None else upsert(base, batches).select(*REQUEST_COLUMNS)
-
+    """The stored table."""
+    return read_current(spark, lake.requests)
 
-def add_batch(lake: Lake, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into the current table by writing its rows only, and return the table.
 
-    Every ``COMPACT_EVERY`` batches the merged table becomes the new base.  NULL keys are left out.
-    """
+def merge_into(lake: Lake, batch: DataFrame) -> DataFrame:
+    """Upsert ``batch`` into the stored table, if there is one, write the merged table and return it."""
     spark = batch.sparkSession
-    if append_batch(batch.filter("unique_key is not null"), lake.requests) >= COMPACT_EVERY:
-        return write_requests(lake, read_requests(spark, lake))
-    return read_requests(spark, lake)
+    if current_version(spark, lake.requests) is None:
+        return write_requests(lake, merge_versions(batch))
+    return write_requests(lake, upsert(read_requests(spark, lake), batch))
 
 
 def backup_loads(lake: Lake, rows: DataFrame) -> DataFrame:
@@ -77,14 +71,17 @@ def log_load(lake: Lake, batch: DataFrame, kind: str, run_id: str, cursor_after:
     """
     summary = cur.load_summary(batch.withColumn("_load_id", F.lit(run_id)))
     after = F.col("max_updated_date") if cursor_after is None else F.lit(cursor_after).cast("timestamp_ntz")
-    summary = summary.select(
-        F.concat_ws("-", F.lit(kind), F.col("load_id")).alias("run"),
-        F.lit(kind).alias("kind"),
-        "*",
-        after.alias("cursor_after"),
-        F.lit(new_version()).alias("logged"),
-    )
-    replace_partitions(summary, lake.load_log, "run")
+    log_runs(lake, summary.withColumns({"kind": F.lit(kind), "cursor_after": after}))
+
+
+def log_runs(lake: Lake, runs: DataFrame) -> None:
+    """Record runs whose tables are written: ``load_summary`` columns with ``kind`` and ``cursor_after``.
+
+    Runs logged together follow each other in order of their load number.
+    """
+    order = F.lpad(load_number(F.col("load_id")).cast("string"), 40, "0")
+    run = F.concat_ws("-", "kind", "load_id")
+    replace_partitions(runs.withColumns({"run": run, "logged": F.concat_ws("-", F.lit(new_version()), order)}), lake.load_log, "run")
 
 
 def read_load_log(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -122,7 +119,7 @@ def backfill(feed: DataFrame, lake: Lake, start: str, end: str, run_id: str = DE
     spark = feed.sparkSession
     before = current_cursor(spark, lake)
     batch = cur.range_batch(feed, start, end)
-    table = add_batch(lake, batch)
+    table = merge_into(lake, batch)
     log_load(lake, batch, "backfill", run_id, before)
     return table
 
@@ -174,7 +171,7 @@ def ingest_pull(
 ) -> tuple[DataFrame, int]:
     """Run today's incremental load into ``lake``; returns (requests table, batch rows).
 
-    ``target`` replaces the stored table first; None goes on from the stored one.
+    The batch is merged into ``target``, or into the stored table if that is None.
     Order: quarantine, backup of the batch, the table, then the load-log
     row that moves the cursor.  The batch is read back from its backup,
     so a rerun after a stop merges exactly what was landed.
@@ -187,9 +184,10 @@ def ingest_pull(
     rows = landed.count()
     scan.meta.unpersist()
     write_rejects(lake, landed, load_id)
-    if target is not None:
-        write_requests(lake, target)
-    table = add_batch(lake, landed)
+    if target is None:
+        table = merge_into(lake, landed)
+    else:
+        table = write_requests(lake, upsert(target, landed))
     if rows:
         log_load(lake, landed, "incremental", load_id)
     return table, rows

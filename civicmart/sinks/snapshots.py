@@ -147,35 +147,6 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
-def _layers(spark: SparkSession, path: str) -> tuple[list[str], T.StructType]:
-    """The folders in force of a table, its base first, and its schema."""
-    names = _commit_names(spark, path)
-    if not names:
-        raise FileNotFoundError(f"no committed table at {path}")
-    meta = json.loads(_Fs(spark, path).read_text(f"{path}/_commits/{names[-1]}"))
-    return meta["parts"] or [f"version={meta['version']}"], T.StructType.fromJson(meta["schema"])
-
-
-def append_batch(batch: DataFrame, path: str) -> int:
-    """Add ``batch`` to the table at ``path`` in a folder of its own; return how many batches lie beside the base.
-
-    ``replace_table`` starts a new base without batches.  A table has one writer at a time.
-    """
-    spark = batch.sparkSession
-    folders, schema = _layers(spark, path)
-    version = new_version()
-    batch.select(*schema.fieldNames()).write.mode("errorifexists").parquet(f"{path}/version={version}")
-    _commit(spark, path, version, schema, [*folders, f"version={version}"])
-    return len(folders)
-
-
-def read_layers(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame | None]:
-    """The base of the table at ``path`` and the rows of all batches added since, if there are any."""
-    (base, *batches), schema = _layers(spark, path)
-    reader = spark.read.schema(schema)
-    return reader.parquet(f"{path}/{base}"), reader.parquet(*(f"{path}/{name}" for name in batches)) if batches else None
-
-
 def publish_together(tables: dict[str, DataFrame], path: str, allowed: bool = True) -> str:
     """Write several tables to one new version of ``path``; return its folder.
 

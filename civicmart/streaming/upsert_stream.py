@@ -13,21 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmart.operators.merge import merge_versions, null_key_rows
-from civicmart.plans import ingest
+from civicmart.operators.merge import null_key_rows
+from civicmart.plans import merge_on_read
 from civicmart.plans.lake import Lake
 from civicmart.schema import REQUESTS_SCHEMA
-from civicmart.sinks.snapshots import current_version, replace_partitions
+from civicmart.sinks.snapshots import replace_partitions
 
 
 def _apply_batch(lake: Lake):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         replace_partitions(null_key_rows(batch).withColumn("batch", F.lit(str(batch_id))), lake.rejects, "batch", [str(batch_id)])
-        if current_version(spark, lake.requests) is None:
-            ingest.write_requests(lake, merge_versions(batch))
-        else:
-            ingest.add_batch(lake, batch)
+        merge_on_read.add_batches(lake, batch, str(batch_id))
+        merge_on_read.compact(batch.sparkSession, lake)
 
     return apply
 
@@ -51,6 +48,4 @@ def run_upsert_stream(spark: SparkSession, landing: str, lake: Lake, max_files_p
         .start()
     )
     query.awaitTermination()
-    if current_version(spark, lake.requests) is None:
-        return spark.createDataFrame([], REQUESTS_SCHEMA)
-    return ingest.read_requests(spark, lake)
+    return merge_on_read.read(spark, lake)

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicmart.functions import elapsed_micros, timestamp_literal, whole_hours
+from civicmart.jobs import log_landed_loads
 from civicmart.operators.checks import CheckSpec
 from civicmart.operators.cursor import load_log_history
 from civicmart.operators.lineage import stamp_load
 from civicmart.operators.merge import merge_versions
-from civicmart.plans import ingest, publish, suite
+from civicmart.plans import ingest, merge_on_read, publish, suite
 from civicmart.plans.lake import Lake
-from civicmart.sinks.snapshots import read_current, read_layers, read_partitions, replace_partitions
+from civicmart.sinks.snapshots import read_current, read_partitions, replace_partitions
 from civicmart.sources.records import type_records
 from tests.helpers import request_rows
 
@@ -53,14 +54,24 @@ def test_added_batches_equal_a_full_merge_before_and_after_compaction(spark, lak
 
     landed = load(0, ("a", 5), ("b", 5), ("c", 5))
     ingest.write_requests(lake, merge_versions(landed))
-    for number in range(1, ingest.COMPACT_EVERY + 2):
+    compacted = []
+    for number in range(1, merge_on_read.COMPACT_EVERY + 2):
         batch = load(number, ("a", 5 + number), ("b", 5 - number % 5), (f"new{number}", 1), (None, 9))
         landed = landed.unionByName(batch)
         for _ in range(2 if number == 1 else 1):  # adding a batch again changes nothing
-            table = ingest.add_batch(lake, batch)
-        written = read_layers(spark, lake.requests)[1]
-        assert written is None or written.filter(F.col("_load_id") == "0").count() == 0  # only batch rows are written
+            merge_on_read.add_batches(lake, batch)
+        compacted.append(merge_on_read.compact(spark, lake))
+        table = merge_on_read.read(spark, lake)
         assert sorted(map(tuple, table.collect())) == sorted(map(tuple, merge_versions(landed).collect()))
+    assert compacted.count(True) == 1 and merge_on_read.waiting_batches(spark, lake) == 1
+
+
+def test_the_next_run_continues_from_logged_loads(spark, lake):
+    times = {"9": "02 10", "10": "02 12", "11": "02 11"}
+    rows = [{"unique_key": k, "updated_date": f"2025-01-{t}:00:00", "_load_id": k, "_row_id": k} for k, t in times.items()]
+    log = log_landed_loads(lake, request_rows(spark, rows))
+    assert sorted((r["load_id"], r["kind"]) for r in log.collect()) == [("10", "incremental"), ("11", "backfill"), ("9", "incremental")]
+    assert ingest.current_cursor(spark, lake) == "2025-01-02 12:00:00"
 
 
 def test_log_of_loads_that_follow_each_other(spark):
