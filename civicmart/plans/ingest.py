@@ -162,6 +162,22 @@ def pull_batch(pages: DataFrame, cursor: str, load_id: str = DEFAULT_LOAD_ID):
     return batch, typed.rejects, scan.bad_pages, scan
 
 
+def land_batch(pages: DataFrame, lake: Lake, cursor: str, load_id: str) -> DataFrame:
+    """Quarantine what a pull served in vain, back up its batch after ``cursor`` and return the batch as backed up.
+
+    A rerun after a stop then merges exactly what was landed.
+    """
+    spark = pages.sparkSession
+    batch, rejected, bad_pages, scan = pull_batch(pages, cursor, load_id)
+    quarantine_records(lake, rejected, load_id)
+    report_page_scan(lake, scan, load_id)
+    replace_partitions(batch, lake.backup, "_load_id", [load_id])
+    scan.meta.unpersist()
+    landed = read_partitions(spark, lake.backup, "_load_id").filter(F.col("_load_id") == load_id)
+    write_rejects(lake, landed, load_id)
+    return landed
+
+
 def ingest_pull(
     pages: DataFrame,
     target: DataFrame | None,
@@ -173,17 +189,10 @@ def ingest_pull(
 
     The batch is merged into ``target``, or into the stored table if that is None.
     Order: quarantine, backup of the batch, the table, then the load-log
-    row that moves the cursor.  The batch is read back from its backup,
-    so a rerun after a stop merges exactly what was landed.
+    row that moves the cursor.
     """
-    batch, rejected, bad_pages, scan = pull_batch(pages, cursor, load_id)
-    quarantine_records(lake, rejected, load_id)
-    report_page_scan(lake, scan, load_id)
-    replace_partitions(batch, lake.backup, "_load_id", [load_id])
-    landed = read_partitions(pages.sparkSession, lake.backup, "_load_id").filter(F.col("_load_id") == load_id)
+    landed = land_batch(pages, lake, cursor, load_id)
     rows = landed.count()
-    scan.meta.unpersist()
-    write_rejects(lake, landed, load_id)
     if target is None:
         table = merge_into(lake, landed)
     else:
