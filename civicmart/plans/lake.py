@@ -48,3 +48,7 @@ class Lake:
     @property
     def stream_checkpoint(self) -> str:
         return f"{self.root}/stream/checkpoint"
+
+    @property
+    def changes(self) -> str:
+        return f"{self.root}/stream/changes"
