@@ -27,19 +27,26 @@ SKIPPED_TAGS = frozenset("button canvas head iframe math noscript object script
 BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 # Words in class, id and role values that name a section's purpose, unless they only say which sections a layout has.
+_SECTIONS = (
+    r"ads|advert\w*|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|masthead|nav|navbar|navigation|newsletter|replies|sidebar|sponsor\w*"
+)
+# Words that also occur in the names of wrappers and of article categories: they count alone or with one of these partners.
+_PARTS = r"ad|banner|consent|menu|modal|notices?|popup|promo\w*|recommend\w*|related|respond|share|sharing|social|subscribe|toolbar|widget"
+_PARTNERS = r"area|bar|block|box|buttons?|content|icons?|items?|links?|list|panel|posts?|articles?|stories|section|top|bottom|site|main|left|right"
 BOILERPLATE_NAMES = re.compile(
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notices?|popup|promo\w*|recommend\w*|related|replies|respond|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|toolbar|widget)",
-    re.IGNORECASE,
+    rf"(?:.*[-_])?(?:{_SECTIONS})(?:[-_].*)?|(?:(?:{_PARTNERS}|{_PARTS})[-_])*(?:{_PARTS})(?:[-_](?:{_PARTNERS}|{_PARTS}|\d+))*", re.IGNORECASE
 )
 _PAGE_HEADER = re.compile(r"(?:(?:site|page|global|main|top)[-_])?header", re.IGNORECASE)
-_LAYOUT = re.compile(r"(?:^|[-_])(?:has|with|no|without)[-_]", re.IGNORECASE)
+_LAYOUT = re.compile(r"(?:^|[-_])(?:has|with|no|without)[-_]|^(?:category|tag|type|format)-", re.IGNORECASE)
+# A tag that is never closed ends where the next one begins.
+_VALUES = r"((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)(?:>|(?=<))"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|textarea|title|noscript|iframe|template)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|$)|<(script|style|textarea|title|noscript|iframe|template)\b{_VALUES}.*?(?:</\1\s*>|$)"
+    rf"|<(/?)([a-z][^\s/<>]*){_VALUES}|<[!?][^<>]*>?",
     re.IGNORECASE | re.DOTALL,
 )
+_FORM = re.compile(r"<(/?)form\b", re.IGNORECASE)
+_PAGE_PARTS = re.compile(r"<(?:article|main|h1|nav|header|footer)\b", re.IGNORECASE)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
@@ -53,7 +60,7 @@ FEATURES = (
 def names_boilerplate(value: str) -> bool:
     """Whether a class, id or role value marks a section that is not part of an article."""
     return any(
-        _PAGE_HEADER.fullmatch(name) or not _LAYOUT.search(name) and any(map(BOILERPLATE_NAMES.fullmatch, re.split("[-_]", name)))
+        _PAGE_HEADER.fullmatch(name) or not _LAYOUT.search(name) and BOILERPLATE_NAMES.fullmatch(name)
         for name in value.split()
     )
 
@@ -67,6 +74,15 @@ def is_hidden(attributes: str) -> bool:
     return "hidden" in values or values.get("aria-hidden") == "true" or bool(_NOT_DISPLAYED.search(values.get("style", "")))
 
 
+def wrapping_forms(page: str) -> set[int]:
+    """Where forms begin that hold the page itself: parts of a page's layout, or more than half of its source."""
+    places = [(found.start(), bool(found[1])) for found in _FORM.finditer(page)]
+    ends = [*(place for place, _ in places[1:]), len(page)]
+    return {
+        place for (place, closing), end in zip(places, ends) if not closing and (2 * (end - place) > len(page) or _PAGE_PARTS.search(page, place, end))
+    }
+
+
 @dataclass
 class Block:
     """A run of text between block-level tags."""
@@ -89,6 +105,7 @@ def blocks(page: str) -> Iterator[Block]:
     linked: list[str] = []
     at = links = 0
     context = ("", False, False, False)
+    wrappers = wrapping_forms(page)
 
     def flush() -> Iterator[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -105,32 +122,32 @@ def blocks(page: str) -> Iterator[Block]:
             if links:
                 linked.append(page[at : token.start()])
         at = token.end()
-        tag = (token[3] or "").lower()
+        tag = (token[4] or "").lower()
         if not tag:
             continue
         if tag in BLOCK_TAGS:
             yield from flush()
         elif tag == "br":
             parts.append(" ")
-        if token[2]:
+        if token[3]:
             if tag == "a":
                 links = 0
             elif tag not in VOID_TAGS and any(tag == name for name, *_ in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
         elif tag == "a":
-            links = 1
-        elif tag in BLOCK_TAGS or tag in SKIPPED_TAGS or is_hidden(token[4]):
-            if tag in VOID_TAGS or token[4].endswith("/") and tag not in BLOCK_TAGS:
+            links = int("href" in token[5].lower())
+        elif tag in BLOCK_TAGS or tag in SKIPPED_TAGS or is_hidden(token[5]):
+            if tag in VOID_TAGS or token[5].endswith("/") and tag not in BLOCK_TAGS:
                 continue
             if tag in ("p", "li") or tag in _HEADINGS:  # these end an open paragraph
                 if open_tags and open_tags[-1][0] in ("p", tag):
                     open_tags.pop()
             above = open_tags[-1] if open_tags else ("", False, False, False)
-            named = any(names_boilerplate(" ".join(values)) for values in _NAMED.findall(token[4]))
+            named = any(names_boilerplate(" ".join(values)) for values in _NAMED.findall(token[5]))
             article = above[1] or tag in ARTICLE_TAGS
-            aside = tag in BOILERPLATE_TAGS or tag == "header" and not above[1] or named
-            hidden = tag in SKIPPED_TAGS or is_hidden(token[4])
+            aside = tag in BOILERPLATE_TAGS and token.start() not in wrappers or tag == "header" and not above[1] or named
+            hidden = tag in SKIPPED_TAGS or is_hidden(token[5])
             open_tags.append((tag, article, above[2] or aside and tag not in ("body", "html"), above[3] or hidden))
         context = open_tags[-1] if open_tags else ("", False, False, False)
     if not context[3]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -418,3 +419,27 @@ def test_rare_insults_are_learned_among_many_rare_words(spark):
     assert flagged == {30, 31, 32}
     empty = quality_classifier.train_scorers(docs.limit(0), {"abuse": quality_classifier.ABUSE_LABELLERS})
     assert empty["abuse"].probability(quality_classifier.Features().of("any")) == 0.5
+
+
+_STORY = "<h1>A title</h1><p>" + "plain words of the story " * 9 + "</p><p>" + "and some more of them " * 9 + "</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body><div class='elementor-widget-container'>{_STORY}</div>",
+        f"<article class='post category-social'>{_STORY}</article>",
+        f"<body><form id=aspnetForm>{_STORY}</form></body>",
+        f"<body><a name=top>{_STORY}",
+        f"<body><div class='widget-area'><p>Beside the story.</p></div><div>{_STORY}</div>",
+    ],
+)
+def test_stories_in_wrappers_are_found(page):
+    assert [text.split()[0] for text in extracted(page)] == ["A", "plain", "and"]
+
+
+@pytest.mark.parametrize("part", ["x <p ", '<p "', "<!x ", "<a b='", "<script "])
+def test_pages_of_unclosed_tags_take_no_longer_than_others(part):
+    began = time.process_time()
+    list(html_blocks.blocks(part * (400_000 // len(part))))
+    assert time.process_time() - began < 5
