@@ -357,7 +357,10 @@ def _suite(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, job: st
     from civicmart.plans import suite
     from civicmart.sources.tables import read_check_specs
 
-    models = _checked_models(spark, folder, job, as_of)
+    if only is None:
+        models = _checked_models(spark, folder, job, as_of)
+    else:  # checks of one type read the landed files once, so nothing is stored for them
+        models = suite.build_models(merged_requests(spark, folder), as_of)
     specs = load_specs(read_check_specs(spark, folder))
     if only is not None:
         specs = [s for s in specs if s.check_type == only]
@@ -562,3 +565,26 @@ def backlog_history(spark: SparkSession, folder: str) -> DataFrame:
     from civicmart.plans import history
 
     return history.backlog_history(read_request_loads(spark, folder))
+
+
+def incremental_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which days of the complaint and feed-health marts each landed load changed, and what they hold after it."""
+    from civicmart.plans.kept_marts import read_changes, update_marts
+
+    lake = _new_lake(spark, "incremental_marts")
+    update_marts(lake, read_request_loads(spark, folder))
+    return read_changes(spark, lake).drop("load")
+
+
+def resolution_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile of hours to close per complaint type over the 90 days before each day of the year so far."""
+    from civicmart.plans import closing
+
+    return closing.resolution_trend(staged_requests(spark, folder), "2025-01-01", DEFAULT_AS_OF[:10])
+
+
+def time_to_close(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The share of requests still open after each number of hours, with those counted that still wait."""
+    from civicmart.plans import closing
+
+    return closing.time_to_close(staged_requests(spark, folder), as_of)

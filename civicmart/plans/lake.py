@@ -52,3 +52,11 @@ class Lake:
     @property
     def changes(self) -> str:
         return f"{self.root}/stream/changes"
+
+    def kept_mart(self, name: str) -> str:
+        """A mart that each load brings up to date."""
+        return f"{self.root}/kept_marts/{name}"
+
+    @property
+    def mart_changes(self) -> str:
+        return f"{self.root}/kept_marts/changes"

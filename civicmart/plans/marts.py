@@ -36,12 +36,20 @@ def complaints_daily(stg: DataFrame, start: str = MART_START) -> DataFrame:
     rows = stg.filter(F.col("created_at") >= timestamp_literal(start)).withColumn(
         "complaint_date", F.to_date("created_at")
     )
-    agg = rows.groupBy(*COMPLAINTS_DAILY_KEYS).agg(
-        F.count(F.lit(1)).alias("total_requests"),
-        F.count_if(F.col("status") == "CLOSED").alias("closed_requests"),
-        F.count_if(F.col("status") == "OPEN").alias("open_requests"),
+    return complaint_columns(rows.groupBy(*COMPLAINTS_DAILY_KEYS).agg(F.count(F.lit(1)).alias("total_requests")))
+
+
+def complaint_columns(counts: DataFrame, *versions: str) -> DataFrame:
+    """The complaint rows of counted groups.  The status is part of the group, so it tells how many are closed or open."""
+    total, none = F.col("total_requests"), F.lit(0).cast("long")
+    agg = counts.withColumns(
+        {
+            "closed_requests": F.when(F.col("status") == "CLOSED", total).otherwise(none),
+            "open_requests": F.when(F.col("status") == "OPEN", total).otherwise(none),
+        }
     )
     return agg.select(
+        *versions,
         *COMPLAINTS_DAILY_KEYS,
         "total_requests",
         "closed_requests",
@@ -50,6 +58,16 @@ def complaints_daily(stg: DataFrame, start: str = MART_START) -> DataFrame:
     )
 
 
+def resolved_requests(stg: DataFrame, max_hours: int = MAX_RESOLUTION_HOURS) -> DataFrame:
+    """Closed requests with their whole ``hours`` to close and the ``complaint_date`` they were created on.
+
+    Keeps status ``CLOSED`` with both timestamps, closed after created and under ``max_hours`` whole hours.
+    """
+    closed = (F.col("status") == "CLOSED") & (F.col("closed_at") > F.col("created_at"))
+    rows = stg.filter(closed).withColumn("hours", whole_hours(F.col("created_at"), F.col("closed_at")))
+    return rows.filter(F.col("hours") < max_hours).withColumn("complaint_date", F.to_date("created_at"))
+
+
 def resolution_time(stg: DataFrame, max_hours: int = MAX_RESOLUTION_HOURS) -> DataFrame:
     """Whole hours from creation to close of closed requests, per type, borough, agency and date.
 
@@ -58,19 +76,7 @@ def resolution_time(stg: DataFrame, max_hours: int = MAX_RESOLUTION_HOURS) -> Da
     percentile come from one approximate-percentile sketch per group, which is
     exact for groups smaller than its accuracy.
     """
-    hours = whole_hours(F.col("created_at"), F.col("closed_at"))
-    rows = (
-        stg.filter(
-            (F.col("status") == "CLOSED")
-            & F.col("created_at").isNotNull()
-            & F.col("closed_at").isNotNull()
-            & (F.col("closed_at") > F.col("created_at"))
-        )
-        .withColumn("hours", hours)
-        .filter(F.col("hours") < max_hours)
-        .withColumn("complaint_date", F.to_date("created_at"))
-    )
-    agg = rows.groupBy("complaint_type", "borough", "agency", "complaint_date").agg(
+    agg = resolved_requests(stg, max_hours).groupBy("complaint_type", "borough", "agency", "complaint_date").agg(
         F.count(F.lit(1)).alias("resolved_requests"),
         F.sum("hours").alias("__hours_sum"),
         F.percentile_approx("hours", [0.5, 0.9], QUANTILE_ACCURACY).alias("__q"),
@@ -148,7 +154,12 @@ def feed_health(stg: DataFrame, start: str = MART_START) -> DataFrame:
             ),
         )
     )
-    by_date = Window.orderBy("complaint_date")
+    return health_columns(daily).orderBy(F.col("complaint_date").desc())
+
+
+def health_columns(daily: DataFrame, *versions: str) -> DataFrame:
+    """The feed-health rows of daily counts, of each version of them if columns that tell versions apart are named."""
+    by_date = Window.partitionBy(*versions).orderBy("complaint_date")
     last7 = by_date.rowsBetween(-6, 0)
     win_sum = F.sum("row_count").over(last7)
     win_n = F.count(F.lit(1)).over(last7)
@@ -160,6 +171,7 @@ def feed_health(stg: DataFrame, start: str = MART_START) -> DataFrame:
     )
     deviation = F.abs(F.col("row_count") * F.col("__m") - F.col("__s"))
     return with_stats.select(
+        *versions,
         "complaint_date",
         "row_count",
         "prev_day_row_count",
@@ -169,7 +181,7 @@ def feed_health(stg: DataFrame, start: str = MART_START) -> DataFrame:
         "unspecified_borough_count",
         ratio_half_up(F.col("missing_lat_count"), F.col("row_count"), 2, factor=100).alias("missing_lat_pct"),
         ratio_half_up(deviation, F.col("__s"), 2, factor=100).alias("deviation_from_avg_pct"),
-    ).orderBy(F.col("complaint_date").desc())
+    )
 
 
 # Reference SQL (DuckDB) of each mart over a staging relation ``{stg}``.  Rounding is

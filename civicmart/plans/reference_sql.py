@@ -19,6 +19,7 @@ from civicmart.operators.cursor import (
 from civicmart.operators.anomalies import DIMENSION_SCORES_SQL, VOLUME_SCORES_SQL
 from civicmart.operators.freshness import SOURCE_FRESHNESS_SQL
 from civicmart.operators.merge import MERGED_REQUESTS_SQL, NULL_KEY_ROWS_SQL
+from civicmart.plans.closing import TIME_TO_CLOSE_SQL
 from civicmart.plans.history import BACKLOG_HISTORY_SQL, STATUS_HISTORY_SQL
 from civicmart.plans.marts import COMPLAINTS_DAILY_SQL, FEED_HEALTH_SQL, OPEN_REQUESTS_SQL, RESOLUTION_TIME_SQL
 from civicmart.plans.reports import REPORT_SOURCES, REPORTS_SQL
@@ -122,6 +123,7 @@ def all_query_sql() -> dict[str, str]:
     landed = staged_sql("SELECT * FROM request_loads")
     out["status_history"] = STATUS_HISTORY_SQL.format(rows=landed)
     out["backlog_history"] = BACKLOG_HISTORY_SQL.format(rows=landed)
+    out["time_to_close"] = TIME_TO_CLOSE_SQL.format(stg=models["stg_requests"], as_of=DEFAULT_AS_OF)
     out["source_freshness"] = SOURCE_FRESHNESS_SQL.format(as_of=DEFAULT_AS_OF)
     out["materialize_marts"] = models["complaints_daily"]
     out["fetch_summary"] = FETCH_SUMMARY_SQL

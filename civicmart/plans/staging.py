@@ -24,8 +24,8 @@ def _clean(name: str, alias: str | None = None) -> F.Column:
     return F.trim(F.col(name)).alias(alias or name)
 
 
-def stage_requests(requests: DataFrame) -> DataFrame:
-    """Clean merged requests into the staging columns; keep every row with a key."""
+def stage_requests(requests: DataFrame, *also: str) -> DataFrame:
+    """Clean merged requests into the staging columns; keep every row with a key, and the columns named in ``also``."""
     return requests.filter(F.col("unique_key").isNotNull()).select(
         F.col("unique_key"),
         F.col("created_date").alias("created_at"),
@@ -51,6 +51,7 @@ def stage_requests(requests: DataFrame) -> DataFrame:
         F.col("_load_id"),
         F.col("_row_id"),
         F.col("updated_date").alias("loaded_at"),
+        *also,
     )
 
 

@@ -7,6 +7,7 @@ so every executor sees the same feed.
 from __future__ import annotations
 
 import json
+import re
 
 RECORDS = [
     {
@@ -30,14 +31,22 @@ _SEEN: set[str] = set()
 
 def serve(url: str, params: dict[str, str], headers: dict[str, str]) -> tuple[int, str]:
     """Answer one page request; the first request for offset 1000 is rate limited."""
+    if "$select" in params:
+        newest = max((r["updated_date"] for r in _matching(params["$where"])), default=None)
+        return 200, json.dumps([{"newest": newest}])
     offset, limit = int(params["$offset"]), int(params["$limit"])
     key = f"{params['$where']}|{offset}"
     if offset == 1000 and key not in _SEEN:
         _SEEN.add(key)
         return 429, json.dumps({"error": True, "message": "Too many requests"})
-    where = params["$where"]
-    lo = where.split("unique_key >= '")[1].split("'")[0] if "unique_key >= '" in where else ""
-    hi = where.split("unique_key < '")[1].split("'")[0] if "unique_key < '" in where else None
-    rows = [r for r in RECORDS if r["unique_key"] >= lo and (hi is None or r["unique_key"] < hi)]
-    rows.sort(key=lambda r: (r["updated_date"], r["unique_key"]))
+    rows = sorted(_matching(params["$where"]), key=lambda r: (r["updated_date"], r["unique_key"]))
     return 200, json.dumps(rows[offset : offset + limit])
+
+
+def _matching(where: str) -> list[dict]:
+    """The records within the bounds that a request states."""
+    between = {"unique_key": ["", "~"], "updated_date": ["", "~"]}
+    for name, sign, value in re.findall(r"(\w+) ([<>])=? '([^']*)'", where):
+        between[name][sign == "<"] = value if name == "unique_key" or "." in value else f"{value}.000"
+    keys, times = between["unique_key"], between["updated_date"]
+    return [r for r in RECORDS if keys[0] <= r["unique_key"] < keys[1] and times[0] < r["updated_date"] <= times[1]]
