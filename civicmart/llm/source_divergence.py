@@ -32,15 +32,15 @@ _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 el
 
 
 def _sorted_runs(held: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Counts of each term per language and source, in runs sorted by language and term."""
+    """Counts of each term per language and source, in one run sorted by term for each of them."""
 
     def spill(counts: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pd.DataFrame]:
-        rows = [
-            (lang, term.decode(), source, n, docs[term]) for (lang, source), (terms, docs) in counts.items() for term, n in terms.items()
-        ]
-        rows.sort()
-        for start in range(0, len(rows), 50_000):
-            yield pd.DataFrame(rows[start : start + 50_000], columns=["lang", "term", "source", "n", "docs"])
+        for (lang, source), (terms, docs) in counts.items():
+            ordered = sorted(terms)
+            for start in range(0, len(ordered), 50_000):
+                part = ordered[start : start + 50_000]
+                uses, within = (list(map(count.__getitem__, part)) for count in (terms, docs))
+                yield pd.DataFrame({"lang": lang, "term": list(map(bytes.decode, part)), "source": source, "n": uses, "docs": within})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
