@@ -146,9 +146,8 @@ def _shared_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return pd.DataFrame(rows, columns=["lang", "source", "item", "value"])
 
     for batch in batches:
-        for lang, uses in zip(batch["lang"], batch["uses"]):
-            ids = np.array([numbers.setdefault((lang, use["source"]), len(numbers)) for use in uses])
-            p, none = (np.array([use[name] for use in uses], np.int64) for name in ("p", "none"))
+        for lang, sources, p, none in zip(batch["lang"], batch["source"], batch["p"], batch["none"]):
+            ids = np.array([numbers.setdefault((lang, source), len(numbers)) for source in sources])
             for first, second in _pairs(len(ids)):
                 pi, ni, pj, nj = p[first], none[first], p[second], none[second]
                 value = distance(pi, pj) - distance(pi, nj) - distance(ni, pj) + distance(ni, nj)
@@ -189,7 +188,7 @@ def source_divergence(docs: DataFrame, folder: str, min_docs: int = MIN_DOCUMENT
     change = F.col("n") * (_distance(F.col("p"), F.col("other")) - _distance(F.col("none"), F.col("other")))
     single = levels.join(others, "lang").filter("source <> item").groupBy("lang", "source", "item").agg(F.sum(change).alias("value"))
     both = priced.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", "none")).alias("uses")).filter(F.size("uses") > 1)
-    shared = both.select("lang", "uses").mapInPandas(_shared_terms, "lang string, source string, item string, value long")
+    shared = both.select("lang", "uses.source", "uses.p", "uses.none").mapInPandas(_shared_terms, "lang string, source string, item string, value long")
     one_way = single.unionByName(shared)
     other_way = one_way.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value")
     pairs = neither.unionByName(one_way).unionByName(other_way).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
