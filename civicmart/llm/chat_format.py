@@ -7,67 +7,56 @@ the assistant's own words, which are what a model is trained on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Turns of a conversation that are rendered in one row; a longer one continues in further parts.
-PART_TURNS = 1000
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
+ASSISTANT, SYSTEM, USER = OPEN + "assistant\n", OPEN + "system\n", OPEN + "user name="
+# The role of instructions: they belong to every dialogue, but nobody speaks them.
+INSTRUCTIONS = "system"
 
 
-def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """One dialogue per conversation, part and participant of ``turns(conv_id, turn, role, text)``.
+def rotate_perspectives(turns: DataFrame, part_turns: int | None = None) -> DataFrame:
+    """One dialogue per conversation and participant of ``turns(conv_id, turn, role, text)``.
 
     Returns ``conv_id, part, speaker, dialogue, mask, n_turns``; ``mask`` holds the
     ``(start, end)`` code points of the speaker's texts.  Turns are ordered by number, then role,
     then text.  Equal rows are one turn.  A null text is empty, a null role speaks as
     ``unknown``, a null turn comes first.  Markers inside a text are defused by a space, so a
-    text can't open a turn.
+    text can't open a turn.  Turns of the role ``system`` stay instructions in every dialogue and
+    get none of their own, so a conversation of nothing else has no dialogue; nor has an empty table.
+
+    A dialogue holds the whole conversation.  With ``part_turns`` set, every range of so many turn
+    numbers becomes a dialogue of its own, numbered by ``part``, for its participants.
     """
     safe = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1|>")
     name = F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"<\|(im_start|im_end)\|>|\n", " ")
+    part = F.floor(F.coalesce("turn", F.lit(0)) / part_turns) if part_turns else F.lit(0)
     said = turns.select(
-        "conv_id",
-        F.floor(F.coalesce("turn", F.lit(0)) / part_turns).cast("long").alias("part"),
-        F.struct(F.col("turn").cast("long").alias("turn"), name.alias("role"), safe.alias("text")).alias("said"),
+        "conv_id", part.cast("long").alias("part"), F.col("turn").cast("long").alias("turn"), name.alias("role"), safe.alias("text")
     ).distinct()
-    dialogues = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("said"))
-    speakers = said.select(F.col("conv_id").alias("of"), F.col("said.role").alias("speaker")).distinct()
-    seen = dialogues.join(speakers, F.col("conv_id").eqNullSafe(F.col("of"))).drop("of")
 
-    heads = F.transform(
-        "said",
-        lambda t: F.when(t["role"] == F.col("speaker"), F.lit(OPEN + "assistant\n")).otherwise(
-            F.concat(F.lit(OPEN + "user name="), t["role"], F.lit("\n"))
-        ),
+    # Where each turn would end if everybody were a user; one running sum serves all perspectives.
+    as_user = F.when(F.col("role") == INSTRUCTIONS, F.lit(SYSTEM)).otherwise(F.concat(F.lit(USER), "role", F.lit("\n")))
+    so_far = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    placed = said.withColumn("head", as_user).withColumn("end", F.sum(F.length("head") + F.length("text") + len(CLOSE)).over(so_far) - len(CLOSE))
+    dialogues = placed.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "role", "text", "head", "end"))).alias("said"),
+        F.array_remove(F.collect_set("role"), INSTRUCTIONS).alias("speakers"),
     )
-    seen = seen.withColumn("heads", heads)
-    ends = F.transform(
-        F.aggregate(
-            F.arrays_zip("heads", "said"),
-            F.array(F.lit(0)),
-            lambda done, t: F.concat(
-                done, F.array(F.element_at(done, -1) + F.length(t["heads"]) + F.length(t["said"]["text"]) + len(CLOSE))
-            ),
+    seen = dialogues.select("conv_id", "part", "said", F.explode("speakers").alias("speaker"))
+
+    # Each own turn has the assistant's heading instead, which moves all that follows.
+    moved = F.length("speaker") + len(USER) + 1 - len(ASSISTANT)
+    own = F.transform(
+        F.filter("said", lambda t: t["role"] == F.col("speaker")),
+        lambda t, i: F.struct(
+            (t["end"] - F.length(t["text"]) - (i + 1) * moved).cast("int").alias("start"), (t["end"] - (i + 1) * moved).cast("int").alias("end")
         ),
-        lambda end: end - len(CLOSE),
     )
-    own = F.filter(
-        F.transform(
-            F.arrays_zip("said", F.slice("ends", 2, F.size("said")).alias("ends")),
-            lambda t: F.struct(
-                (t["ends"] - F.length(t["said"]["text"])).alias("start"), t["ends"].alias("end"), t["said"]["role"].alias("role")
-            ),
-        ),
-        lambda span: span["role"] == F.col("speaker"),
+    lines = F.transform(
+        "said", lambda t: F.concat(F.when(t["role"] == F.col("speaker"), F.lit(ASSISTANT)).otherwise(t["head"]), t["text"], F.lit(CLOSE))
     )
-    return seen.withColumn("ends", ends).select(
-        "conv_id",
-        "part",
-        "speaker",
-        F.array_join(
-            F.transform(F.arrays_zip("heads", "said"), lambda t: F.concat(t["heads"], t["said"]["text"], F.lit(CLOSE))), ""
-        ).alias("dialogue"),
-        F.transform(own, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"))).alias("mask"),
-        F.size("said").cast("long").alias("n_turns"),
+    return seen.select(
+        "conv_id", "part", "speaker", F.array_join(lines, "").alias("dialogue"), own.alias("mask"), F.size("said").cast("long").alias("n_turns")
     )

@@ -346,6 +346,30 @@ def test_each_participant_becomes_the_assistant(spark):
     )
     assert ann["n_turns"] == 4 and [ann["dialogue"][s["start"] : s["end"]] for s in ann["mask"]] == ["hi", "é!"]
     assert chat_format.rotate_perspectives(frame, part_turns=2).filter("conv_id = 1").select("part").distinct().count() == 2
+    assert chat_format.rotate_perspectives(frame.limit(0)).count() == 0
+
+
+def test_perspectives_equal_a_plain_rendering(spark):
+    # Made-up talk: one conversation of 5,000 turns, short ones with instructions, and one of instructions alone.
+    rng = random.Random(8)
+    names = ["user", "assistant", "ann", "Zoë"]
+    talks = {1: [(n, rng.choice(names), words(rng, rng.randrange(4)) + "é" * (n % 3)) for n in range(5000)], 3: [(0, "system", "Be kind.")]}
+    talks[2] = [(0, "system", "Be brief."), (1, "user", "one"), (1, "user", "another"), (1, "assistant", ""), (2, "system", "Now be long."), (3, "user", "x")]
+    frame = spark.createDataFrame([(conv, *turn) for conv, said in talks.items() for turn in said], "conv_id long, turn int, role string, text string")
+    expected = {}
+    for conv, said in talks.items():
+        for speaker in {role for _, role, _ in said} - {"system"}:
+            dialogue, length, mask = [], 0, []
+            for _, role, text in sorted(said):
+                head = "assistant" if role == speaker else "system" if role == "system" else f"user name={role}"
+                start = length + len(f"<|im_start|>{head}\n")
+                mask += [(start, start + len(text))] if role == speaker else []
+                dialogue.append(f"<|im_start|>{head}\n{text}<|im_end|>\n")
+                length += len(dialogue[-1])
+            expected[conv, speaker] = ("".join(dialogue), mask, len(said))
+    rows = chat_format.rotate_perspectives(frame).collect()
+    assert {(r["conv_id"], r["speaker"]): (r["dialogue"], [tuple(span) for span in r["mask"]], r["n_turns"]) for r in rows} == expected
+    assert len(rows) == len(expected)
 
 
 PAGE = """<!DOCTYPE html><html><head><title>t</title><style>p{}</style><script>var a = "<p>no</p>";</script></head>
