@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from civicmart.operators.merge import merge_versions
 from civicmart.plans import marts, reports, staging
-from civicmart.schema import ANOMALY_AS_OF, DEFAULT_AS_OF, DEFAULT_CURSOR, DEFAULT_LOAD_ID, DEFAULT_SPLIT
+from civicmart.schema import ANOMALY_AS_OF, DEFAULT_AS_OF, DEFAULT_CURSOR, DEFAULT_LOAD_ID, DEFAULT_SPLIT, MART_START
 from civicmart.sources.tables import read_request_loads
 
+# The days on which intake is watched: eight weeks after the first mart day through the last one that is fully loaded.
+FIRST_OUTAGE_DAY, LAST_FULL_DAY = "2025-03-01", "2025-05-19"
+
 
 def merged_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The requests table: every landed version merged to one row per key."""
@@ -588,3 +591,34 @@ def time_to_close(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
     from civicmart.plans import closing
 
     return closing.time_to_close(staged_requests(spark, folder), as_of)
+
+
+def intake_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which an intake channel received far fewer requests than it usually does on that weekday."""
+    from civicmart.operators.outages import weekday_outages
+
+    rows = staged_requests(spark, folder).withColumn("channel", F.upper("channel_type"))
+    return weekday_outages(rows, "channel", "created_at", FIRST_OUTAGE_DAY, LAST_FULL_DAY, MART_START[:10])
+
+
+def affected_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Different addresses with complaints of each type over the last 7, 30 and 90 days, for every day of the year so far."""
+    from civicmart.plans import places
+
+    return places.affected_addresses(staged_requests(spark, folder), DEFAULT_AS_OF[:10])
+
+
+def returning_problems(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How often the same complaint about the same address came back within 30 days of its closing."""
+    from civicmart.plans import places
+
+    return places.returning_problems(staged_requests(spark, folder), as_of)
+
+
+def nearby_open_requests(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Open requests of one agency grouped into sites that one visit can deal with."""
+    from civicmart.plans import places
+    from civicmart.session import work_root
+
+    work_root(spark)  # linking the sites writes to the checkpoint folder
+    return places.nearby_open_requests(merged_requests(spark, folder), as_of)

@@ -15,6 +15,8 @@ whose input has one row per date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,8 +110,8 @@ def age_bucket(age_hours: F.Column) -> F.Column:
     return expr
 
 
-def open_requests(stg: DataFrame, as_of: str = DEFAULT_AS_OF, start: str = MART_START) -> DataFrame:
-    """Requests with status exactly ``OPEN`` created since ``start``, aged at ``as_of``.
+def open_requests(stg: DataFrame, as_of: str = DEFAULT_AS_OF, start: str = MART_START, also: Sequence[str] = ()) -> DataFrame:
+    """Requests with status exactly ``OPEN`` created since ``start``, aged at ``as_of``, and the columns named in ``also``.
 
     A map-only step: no shuffle.
     """
@@ -133,6 +135,7 @@ def open_requests(stg: DataFrame, as_of: str = DEFAULT_AS_OF, start: str = MART_
         age.alias("age_hours"),
         age_bucket(age).alias("age_bucket"),
         F.coalesce(F.col("due_at") < now, F.lit(False)).alias("is_overdue"),
+        *also,
     )
 
 

@@ -19,9 +19,11 @@ from civicmart.operators.cursor import (
 from civicmart.operators.anomalies import DIMENSION_SCORES_SQL, VOLUME_SCORES_SQL
 from civicmart.operators.freshness import SOURCE_FRESHNESS_SQL
 from civicmart.operators.merge import MERGED_REQUESTS_SQL, NULL_KEY_ROWS_SQL
+from civicmart.operators.outages import INTAKE_OUTAGES_SQL
 from civicmart.plans.closing import TIME_TO_CLOSE_SQL
 from civicmart.plans.history import BACKLOG_HISTORY_SQL, STATUS_HISTORY_SQL
 from civicmart.plans.marts import COMPLAINTS_DAILY_SQL, FEED_HEALTH_SQL, OPEN_REQUESTS_SQL, RESOLUTION_TIME_SQL
+from civicmart.plans.places import AFFECTED_ADDRESSES_SQL, NEARBY_OPEN_REQUESTS_SQL, RETURNING_PROBLEMS_SQL
 from civicmart.plans.reports import REPORT_SOURCES, REPORTS_SQL
 from civicmart.plans.staging import staged_sql
 from civicmart.sources.api_pages import API_PAGE_SCAN_SQL, FETCH_SUMMARY_SQL, SERVED_RECORDS_SQL
@@ -124,6 +126,10 @@ def all_query_sql() -> dict[str, str]:
     out["status_history"] = STATUS_HISTORY_SQL.format(rows=landed)
     out["backlog_history"] = BACKLOG_HISTORY_SQL.format(rows=landed)
     out["time_to_close"] = TIME_TO_CLOSE_SQL.format(stg=models["stg_requests"], as_of=DEFAULT_AS_OF)
+    out["intake_outages"] = INTAKE_OUTAGES_SQL.format(stg=models["stg_requests"], first="2025-03-01", last="2025-05-19")
+    out["affected_addresses"] = AFFECTED_ADDRESSES_SQL.format(stg=models["stg_requests"], last=DEFAULT_AS_OF[:10])
+    out["returning_problems"] = RETURNING_PROBLEMS_SQL.format(stg=models["stg_requests"], as_of=DEFAULT_AS_OF)
+    out["nearby_open_requests"] = NEARBY_OPEN_REQUESTS_SQL.format(open=models["open_requests"], requests=models["requests"])
     out["source_freshness"] = SOURCE_FRESHNESS_SQL.format(as_of=DEFAULT_AS_OF)
     out["materialize_marts"] = models["complaints_daily"]
     out["fetch_summary"] = FETCH_SUMMARY_SQL

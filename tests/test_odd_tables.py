@@ -21,6 +21,10 @@ NAMES = [
     "typed_ingest",
     "fetch_summary",
     "dimension_anomalies",
+    "intake_outages",
+    "affected_addresses",
+    "returning_problems",
+    "nearby_open_requests",
 ]
 
 
