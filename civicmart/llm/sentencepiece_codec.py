@@ -13,13 +13,14 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 # Texts encoded in one call, and characters after which no further text joins them.
-CALL_TEXTS, CALL_CHARS = 64, 1_000_000
+CALL_TEXTS, CALL_CHARS = 64, 250_000
 
 
 def default_model_path() -> str:
@@ -79,21 +80,10 @@ class Codec:
             text = self.normaliser.normalize_str(text)
         return (self.prefix + text).replace(" ", SPACE) if text else ""
 
-    def encode_batch(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+    def encode_batch(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
-        call: list[str] = []
-        size = 0
-        for text in texts:
-            call.append(self.normalise(text))
-            size += len(text)
-            if len(call) == CALL_TEXTS or size > CALL_CHARS:
-                yield from self._encode(call)
-                call, size = [], 0
-        yield from self._encode(call)
-
-    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(encoding.ids, np.int32)
+        found = self.tokenizer.encode_batch_fast([self.normalise(text) for text in texts], add_special_tokens=False)
+        return [np.array(encoding.ids, np.int32) for encoding in found]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids, without the space that encoding puts first."""
@@ -120,21 +110,40 @@ def encode(model: bytes) -> Callable[[Column], Column]:
     no tokens and do.  Text with the marker character itself decodes to a space there.
     """
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = load_codec(model)
-        for texts in batches:
-            texts = [text if isinstance(text, str) else "" for text in texts]
-            ids = list(codec.encode_batch(texts))
-            yield pd.DataFrame(
-                {
-                    "token_ids": pd.Series(ids, dtype=object),
-                    "n_tokens": [len(i) for i in ids],
-                    "round_trip": [codec.decode(i.tolist()) == text for i, text in zip(ids, texts)],
-                }
-            )
-
-    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return F.pandas_udf(run, "token_ids array<int>, n_tokens long, round_trip boolean").asNondeterministic()
+        for batch in batches:
+            if not len(batch):
+                yield _encoded(codec, [])
+            for texts in _calls(batch):  # each is handed back at once, so a task never holds the ids of a whole batch
+                yield _encoded(codec, texts)
+
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, "token_ids array<int>, n_tokens long, round_trip boolean").asNondeterministic()
+
+
+def _calls(batch: pa.Array) -> Iterator[list[str]]:
+    """The texts of a batch in groups that are encoded together."""
+    call: list[str] = []
+    size = 0
+    for value in batch:
+        text = value.as_py() or ""
+        call.append(text)
+        size += len(text)
+        if len(call) == CALL_TEXTS or size > CALL_CHARS:
+            yield call
+            call, size = [], 0
+    if call:
+        yield call
+
+
+def _encoded(codec: Codec, texts: list[str]) -> pa.Array:
+    ids = codec.encode_batch(texts)
+    sizes = np.array([len(i) for i in ids], np.int64)
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    token_ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+    same = [codec.decode(i.tolist()) == text for i, text in zip(ids, texts)]
+    return pa.StructArray.from_arrays([token_ids, pa.array(sizes), pa.array(same, pa.bool_())], ["token_ids", "n_tokens", "round_trip"])
 
 
 def decode(model: bytes) -> Callable[[Column], Column]:
