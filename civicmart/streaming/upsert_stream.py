@@ -1,11 +1,13 @@
 """Upsert landed load files into the requests table as a file stream.
 
-Each micro-batch of newly landed files is merged into the current table with the
-same rule as a batch load, and its NULL-key rows go to a rejects store keyed by
-the batch id.  There is no watermark: a late version of any age is applied if it
-wins the rule.  Progress lives in the stream checkpoint, so a restart resumes
-after the last committed batch; a replayed batch rewrites the same rows, since
-the merge is idempotent and rejects are replaced per batch id.
+Each micro-batch of newly landed files is added to the current table, which merges
+it with the same rule as a batch load, and its NULL-key rows go to a rejects store
+keyed by the batch id.  The merged table is written at most once per run, after the
+last file: writing it between batches would cost more the more files wait.  There is
+no watermark: a late version of any age is applied if it wins the rule.  Progress
+lives in the stream checkpoint, so a restart resumes after the last committed batch;
+a replayed batch rewrites the same rows, since the merge is idempotent and rejects
+are replaced per batch id.
 """
 
 from __future__ import annotations
@@ -24,7 +26,6 @@ def _apply_batch(lake: Lake):
     def apply(batch: DataFrame, batch_id: int) -> None:
         replace_partitions(null_key_rows(batch).withColumn("batch", F.lit(str(batch_id))), lake.rejects, "batch", [str(batch_id)])
         merge_on_read.add_batches(lake, batch, str(batch_id))
-        merge_on_read.compact(batch.sparkSession, lake)
 
     return apply
 
@@ -48,4 +49,5 @@ def run_upsert_stream(spark: SparkSession, landing: str, lake: Lake, max_files_p
         .start()
     )
     query.awaitTermination()
+    merge_on_read.compact(spark, lake)
     return merge_on_read.read(spark, lake)

@@ -79,6 +79,16 @@ def test_stream_upsert_equals_merge_and_restart_changes_nothing(spark, odd):
     assert rejects.count() == rows.filter(F.col("unique_key").isNull()).count()
 
 
+def test_stream_writes_the_merged_table_once_however_many_files_wait(spark, odd):
+    root = tempfile.mkdtemp(prefix="stream-")
+    rows = read_request_loads(spark, odd).limit(300)
+    rows.repartition(16, "_row_id").write.parquet(root + "/landing")
+    lake = Lake(root + "/lake")
+    out = run_upsert_stream(spark, root + "/landing", lake, max_files_per_trigger=1)
+    assert_same_rows(rows_of_spark(out), rows_of_spark(merge_versions(spark.read.parquet(root + "/landing"))))
+    assert len(glob.glob(lake.requests + "/version=*")) == 1
+
+
 def test_keyed_store_reads_through_manifests(spark):
     from civicmart.sinks import snapshots
 
