@@ -21,3 +21,13 @@ def request_rows(spark, rows: list[dict]):
             tuple(ts(r.get(n)) if n in timestamp_fields and isinstance(r.get(n), str) else r.get(n) for n in names)
         )
     return spark.createDataFrame(data, REQUESTS_SCHEMA)
+
+
+def request_versions(spark, count: int):
+    """``count`` feed rows made up for the test: three versions of each request, in three loads, a second apart."""
+    start = dt.datetime(2025, 1, 1)
+    versions = [
+        {"unique_key": f"{i // 3}", "updated_date": f"{start + dt.timedelta(seconds=i)}", "_load_id": f"{i % 3}", "_row_id": f"{i}"}
+        for i in range(count)
+    ]
+    return request_rows(spark, versions)

@@ -12,7 +12,7 @@ from civicmart.operators.merge import upsert
 from civicmart.plans import marts, publish, reports
 from civicmart.plans.lake import Lake
 from civicmart.sinks.snapshots import read_current, replace_table
-from civicmart.sources.tables import read_request_loads
+from tests.helpers import request_versions
 
 
 def executed_plan(df) -> str:
@@ -63,13 +63,15 @@ def test_build_marts_reports_written_rows(spark, sf001):
     assert summary == {name: df.count() for name, df in defined.items()}
 
 
-def test_upsert_of_many_keys_shuffles_the_target_once(spark, sf001):
-    rows = read_request_loads(spark, sf001)
+def test_upsert_of_many_keys_shuffles_the_target_once(spark):
+    root = tempfile.mkdtemp(prefix="upsert-")
+    request_versions(spark, 300).write.parquet(root + "/rows")
+    rows = spark.read.parquet(root + "/rows")
     kept = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = upsert(rows, rows.filter("updated_date > '2025-05-01'"))._jdf.queryExecution().executedPlan().toString()
+        plan = upsert(rows, rows.filter("_load_id > '1'"))._jdf.queryExecution().executedPlan().toString()
     finally:
         for name, value in kept.items():
             spark.conf.set(name, value)

@@ -15,6 +15,7 @@ from civicmart.sinks.snapshots import read_current, read_partitions, replace_par
 from civicmart.sources.tables import read_request_loads
 from civicmart.streaming.upsert_stream import run_upsert_stream
 from tests.conftest import assert_same_rows, rows_of_spark
+from tests.helpers import request_versions
 
 
 def test_replace_table_keeps_only_the_new_rows(spark):
@@ -79,13 +80,13 @@ def test_stream_upsert_equals_merge_and_restart_changes_nothing(spark, odd):
     assert rejects.count() == rows.filter(F.col("unique_key").isNull()).count()
 
 
-def test_stream_writes_the_merged_table_once_however_many_files_wait(spark, odd):
+def test_stream_writes_the_merged_table_once_however_many_files_wait(spark):
     root = tempfile.mkdtemp(prefix="stream-")
-    rows = read_request_loads(spark, odd).limit(300)
-    rows.repartition(16, "_row_id").write.parquet(root + "/landing")
+    rows = request_versions(spark, 300)
+    rows.repartition(16).write.parquet(root + "/landing")
     lake = Lake(root + "/lake")
     out = run_upsert_stream(spark, root + "/landing", lake, max_files_per_trigger=1)
-    assert_same_rows(rows_of_spark(out), rows_of_spark(merge_versions(spark.read.parquet(root + "/landing"))))
+    assert_same_rows(rows_of_spark(out), rows_of_spark(merge_versions(rows)))
     assert len(glob.glob(lake.requests + "/version=*")) == 1
 
 
