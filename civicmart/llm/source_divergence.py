@@ -14,6 +14,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,24 +33,31 @@ _SHARE = 1_000_000_000
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
-def _sorted_runs(held: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _sorted_runs(held: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Counts of each term per language and source, in one run sorted by term for each of them."""
 
-    def spill(counts: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pd.DataFrame]:
+    def spill(counts: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
         for (lang, source), (terms, docs) in counts.items():
-            ordered = sorted(terms)
-            for start in range(0, len(ordered), 50_000):
-                part = ordered[start : start + 50_000]
-                uses, within = (list(map(count.__getitem__, part)) for count in (terms, docs))
-                yield pd.DataFrame({"lang": lang, "term": list(map(bytes.decode, part)), "source": source, "n": uses, "docs": within})
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            names = pa.array(terms, pa.binary())
+            columns = {
+                "lang": pa.repeat(lang, len(names)),
+                "term": names.cast(pa.string()),
+                "source": pa.repeat(source, len(names)),
+                "n": pa.array(terms.values(), pa.int64()),
+                "docs": pa.array(map(docs.__getitem__, terms), pa.int64()),
+            }
+            run = pa.RecordBatch.from_pydict(columns).take(pc.sort_indices(names))
+            for start in range(0, len(names), 50_000):
+                yield run.slice(start, 50_000)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
         size = 0
         for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
+            texts = batch["text"].cast(pa.binary())
+            for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), texts.to_pylist()):
                 terms, docs = counts.setdefault((lang, source), (Counter(), Counter()))
-                words = text.encode().translate(_LETTERS).split()
+                words = text.translate(_LETTERS).split()
                 size -= len(terms)
                 terms.update(words)
                 docs.update(set(words))
@@ -61,30 +70,43 @@ def _sorted_runs(held: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Da
     return run
 
 
-def _merge_runs(min_docs: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Per term, its sources and counts, from counts sorted by language and term."""
-    schema = ["lang", "term", "sources", "counts"]
+def _starts(rows: pa.RecordBatch, names: list[str]) -> np.ndarray:
+    """The places at which a value of ``names`` differs from that of the row before, and the first."""
+    changed = np.ones(rows.num_rows, bool)
+    before, after = rows.slice(0, rows.num_rows - 1), rows.slice(1)
+    changed[1:] = np.logical_or.reduce([pc.not_equal(before[name], after[name]).to_numpy(zero_copy_only=False) for name in names])
+    return np.flatnonzero(changed)
+
+
+def _merge_runs(min_docs: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per term, its sources and counts, from counts sorted by term, language and source."""
+
+    def summed(rows: pa.RecordBatch) -> pa.RecordBatch:
+        starts = _starts(rows, ["term", "lang", "source"])
+        keys = rows.select(["lang", "term", "source"]).take(pa.array(starts))
+        sums = [pa.array(np.add.reduceat(rows[name].to_numpy(), starts)) for name in ("n", "docs")]
+        return pa.RecordBatch.from_arrays([*keys.columns, *sums], rows.schema.names)
 
-    def terms(rows: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty:
-            return pd.DataFrame(columns=schema)
-        lang, term = rows["lang"].to_numpy(), rows["term"].to_numpy()
-        starts = np.append(0, np.flatnonzero((lang[1:] != lang[:-1]) | (term[1:] != term[:-1])) + 1)
+    def terms(rows: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
         kept = np.add.reduceat(rows["docs"].to_numpy(), starts) >= min_docs
-        sources, counts = (np.split(rows[name].to_numpy(), starts[1:]) for name in ("source", "n"))
-        found = pd.DataFrame({"lang": lang[starts], "term": term[starts], "sources": sources, "counts": counts})
-        return found[kept]
+        bounds = pa.array(np.append(starts, rows.num_rows), pa.int32())
+        lang, term = (rows[name].take(pa.array(starts)) for name in ("lang", "term"))
+        sources, counts = (pa.ListArray.from_arrays(bounds, rows[name]) for name in ("source", "n"))
+        return pa.RecordBatch.from_arrays([lang, term, sources, counts], ["lang", "term", "sources", "counts"]).filter(pa.array(kept))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
-            rows = batch if held is None else pd.concat([held, batch])
-            rows = rows.groupby(["lang", "term", "source"], sort=False, as_index=False).sum()
-            last = (rows["term"] == rows["term"].iloc[-1]) & (rows["lang"] == rows["lang"].iloc[-1])
-            held = rows[last]
-            yield terms(rows[~last])
+            if not batch.num_rows:
+                continue
+            rows = summed(batch if held is None else pa.concat_batches([held, batch]))
+            starts = _starts(rows, ["term", "lang"])
+            # the last term may go on in the next batch
+            held = rows.slice(starts[-1])
+            if len(starts) > 1:
+                yield terms(rows.slice(0, starts[-1]), starts[:-1])
         if held is not None:
-            yield terms(held)
+            yield terms(held, np.array([0]))
 
     return run
 
@@ -94,9 +116,10 @@ def count_terms(docs: DataFrame, folder: str, min_docs: int = MIN_DOCUMENTS, hel
 
     ``docs`` has ``lang``, ``source`` and ``text``, none of them null.
     """
-    runs = docs.select("lang", "source", "text").mapInPandas(_sorted_runs(held), "lang string, term string, source string, n long, docs long")
-    shards = runs.repartition("lang", "term").sortWithinPartitions("lang", "term", "source")
-    merged = shards.mapInPandas(_merge_runs(min_docs), "lang string, term string, sources array<string>, counts array<long>")
+    runs = docs.select("lang", "source", "text").mapInArrow(_sorted_runs(held), "lang string, term string, source string, n long, docs long")
+    # terms first: they differ within a few bytes, languages hardly ever do
+    shards = runs.repartition("lang", "term").sortWithinPartitions("term", "lang", "source")
+    merged = shards.mapInArrow(_merge_runs(min_docs), "lang string, term string, sources array<string>, counts array<long>")
     merged.write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 

@@ -141,3 +141,15 @@ def test_counts_do_not_depend_on_how_often_memory_fills(spark):
     frame = spark.createDataFrame(rows, "lang string, source string, text string")
     few, many = (source_divergence.count_terms(frame, fresh_folder(spark, "terms"), 3, held) for held in (1, 10**6))
     assert sorted(map(repr, few.collect())) == sorted(map(repr, many.collect())) and many.count()
+
+
+def test_shards_are_sorted_by_term_before_language(spark):
+    rows = [(lang, "s", "b a c") for lang in ("de", "en")]
+    frame = spark.createDataFrame(rows, "lang string, source string, text string").coalesce(1)
+    kept = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        counted = source_divergence.count_terms(frame, fresh_folder(spark, "terms"), 1).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", kept)
+    assert [(row["term"], row["lang"]) for row in counted] == [(term, lang) for term in "abc" for lang in ("de", "en")]
