@@ -8,8 +8,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from civicmart import jobs
-from civicmart.operators.merge import upsert
-from civicmart.plans import marts, publish, reports
+from civicmart.operators.merge import put_rows, upsert, winning_rows
+from civicmart.plans import ingest, marts, publish, reports
 from civicmart.plans.lake import Lake
 from civicmart.sinks.snapshots import read_current, replace_table
 from tests.helpers import request_versions
@@ -77,3 +77,36 @@ def test_upsert_of_many_keys_shuffles_the_target_once(spark):
             spark.conf.set(name, value)
     # one exchange of the target, one of the keys and one of the merged rows; the second join takes the first two again
     assert plan.count("ReusedExchange") == 2 and plan.count("- Exchange hashpartitioning(unique_key") == 3
+
+
+def test_past_rows_merge_like_others_without_a_shuffle_of_the_table(spark):
+    rows = request_versions(spark, 90)
+    # of the first 20 requests the newest versions, of the next ten the oldest
+    newest, oldest = rows.filter("_load_id = '2'"), rows.filter("_load_id = '0'")
+    target = newest.filter("cast(unique_key as int) < 20").unionByName(oldest.filter("cast(unique_key as int) between 20 and 24"))
+    without_key = rows.limit(1).withColumn("unique_key", F.lit(None).cast("string"))
+    batch = rows.filter("_load_id < '2'").unionByName(rows.limit(3)).unionByName(without_key)
+    root = tempfile.mkdtemp(prefix="past-")
+    target.write.parquet(root + "/target")
+    target = spark.read.parquet(root + "/target")
+    winning_rows(target, batch).write.parquet(root + "/winning")
+    winning = spark.read.parquet(root + "/winning")
+    assert {(row["unique_key"], row["replaces"]) for row in winning.collect()} == {(str(key), key < 25) for key in range(20, 30)}
+    merged = put_rows(target, winning)
+    assert sorted(map(repr, merged.collect())) == sorted(map(repr, upsert(target, batch).select(*target.columns).collect()))
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = put_rows(target, winning)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_backfill_stores_only_the_rows_that_win(spark):
+    lake = Lake(tempfile.mkdtemp(prefix="lake-"))
+    rows = request_versions(spark, 30)
+    ingest.full_refresh(rows.filter("_load_id = '2' and unique_key < '8'"), lake)
+    table = ingest.backfill(rows, lake, "2024-12-31 00:00:00", "2025-01-02 00:00:00")
+    assert {(row["unique_key"], row["_load_id"]) for row in table.collect()} == {(str(key), "2") for key in range(10)}
+    assert {row["unique_key"] for row in read_current(spark, lake.merged_rows).collect()} == {"8", "9"}
